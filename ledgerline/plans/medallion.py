@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import partition_date
@@ -66,9 +67,22 @@ class Pipeline:
         """Gate, pseudonymize and date deliveries; append bronze lines and
         quarantine the rest."""
         rows = delivery_routes(self.deliveries() if deliveries is None else deliveries, self.rules, self.key)
-        bronze.write_lines(rows.where(F.col("route") == "bronze"), self.lake.bronze, ARRIVAL_ORDER, "transactionId")
-        bad = rows.where(F.col("route") == "quarantine")
-        self.quarantine.append(quarantine_rows(bad, "stage", "delivery_id", "reason", "data", "received_at"))
+        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            good = rows.where(F.col("route") == "bronze")
+            # Bronze lines carry no arrival column.  The k-th delivery of each
+            # id goes out in the k-th write, so file order alone tells which
+            # version of an id arrived first, even across day folders.
+            wave = F.row_number().over(Window.partitionBy("transactionId").orderBy(*ARRIVAL_ORDER))
+            good = good.withColumn("_wave", wave).persist(StorageLevel.MEMORY_AND_DISK)
+            waves = good.agg(F.max("_wave").alias("n")).first().n or 0
+            for k in range(1, waves + 1):
+                bronze.write_lines(good.where(F.col("_wave") == k), self.lake.bronze, ARRIVAL_ORDER, "transactionId")
+            good.unpersist()
+            bad = rows.where(F.col("route") == "quarantine")
+            self.quarantine.append(quarantine_rows(bad, "stage", "delivery_id", "reason", "data", "received_at"))
+        finally:
+            rows.unpersist()
 
     def merge(self, deliveries: DataFrame | None = None) -> int:
         return self.silver.merge(self.candidates(deliveries))

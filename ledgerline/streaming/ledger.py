@@ -1,0 +1,32 @@
+"""Batch ledger: which micro-batches a foreachBatch sink has committed.
+
+``foreachBatch`` is at-least-once: after a failure Spark replays the last
+micro-batch.  Appends that are not idempotent (bronze lines, quarantine
+rows, emitted alerts) are guarded by this ledger: a sink records a batch id
+after its writes finish and skips the writes when it sees that id again.
+Idempotent steps (the insert-only silver merge and gold recomputation) run
+on every attempt.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import SparkSession
+from pyspark.sql import types as T
+
+_SCHEMA = T.StructType([T.StructField("sink", T.StringType()), T.StructField("batch_id", T.LongType())])
+
+
+class BatchLedger:
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path
+
+    def done(self, sink: str, batch_id: int) -> bool:
+        try:
+            rows = self.spark.read.schema(_SCHEMA).parquet(self.path)
+        except Exception:
+            return False
+        return rows.where((rows.sink == sink) & (rows.batch_id == batch_id)).limit(1).count() > 0
+
+    def record(self, sink: str, batch_id: int) -> None:
+        self.spark.createDataFrame([(sink, int(batch_id))], _SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
