@@ -12,6 +12,7 @@ days old and others new.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
@@ -55,8 +56,13 @@ class GoldStore:
         """Rebuild all three tables from the whole of ``silver``, then publish."""
         base = gold.daily_base(silver).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            base.count()
             frames = gold.gold_frames(base)
-            written = {t: self._write_version(t, frames[t]) for t in gold.GOLD_TABLES}
+            # The three rollups are independent jobs over the cached base;
+            # submitting them together lets the scheduler run them side by side.
+            with ThreadPoolExecutor(max_workers=len(gold.GOLD_TABLES)) as pool:
+                futures = {t: pool.submit(self._write_version, t, frames[t]) for t in gold.GOLD_TABLES}
+                written = {t: f.result() for t, f in futures.items()}
         finally:
             base.unpersist()
         for table, source in written.items():
@@ -78,8 +84,10 @@ class GoldStore:
         touched = silver.join(picked, ["year", "month", "day"], "left_semi")
         base = gold.daily_base(touched).persist(StorageLevel.MEMORY_AND_DISK)
         try:
+            base.count()
             frames = gold.gold_frames(base)
-            for table in gold.GOLD_TABLES:
+
+            def overwrite(table: str) -> None:
                 source = self.lake.view_source(table)
                 location = self._location(source)
                 frames[table].select(*self._columns(table)).hint("rebalance", "day").write.mode(
@@ -87,6 +95,10 @@ class GoldStore:
                 ).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(location)
                 self.spark.sql(f"ALTER TABLE {source} RECOVER PARTITIONS")
                 self.spark.sql(f"REFRESH TABLE {source}")
+
+            with ThreadPoolExecutor(max_workers=len(gold.GOLD_TABLES)) as pool:
+                for f in [pool.submit(overwrite, t) for t in gold.GOLD_TABLES]:
+                    f.result()
         finally:
             base.unpersist()
 
