@@ -20,6 +20,7 @@ import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 #: The split pattern of the byte-level vocabulary, as its tokenizer states it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -154,7 +155,8 @@ def encode_documents(documents: DataFrame, definition: str, results: dict[str, t
     for name, (kind, _) in results.items():
         schema = schema.add(name, kind)
     given = [f.name for f in schema][: len(schema) - len(results)]
-    at = documents.columns.index("text")
+    at, places, names = documents.columns.index("text"), [documents.columns.index(c) for c in given], schema.names
+    kinds = [to_arrow_type(schema[name].dataType) for name in results]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = ByteBpe(shared.value)
@@ -166,8 +168,7 @@ def encode_documents(documents: DataFrame, definition: str, results: dict[str, t
                     ids = codec.encode(text.as_py() or "")
                     for column, (_, f) in zip(made, results.values()):
                         column.append(f(codec, ids))
-                kept = [part.column(documents.columns.index(c)) for c in given]
-                yield pa.RecordBatch.from_arrays([*kept, *map(pa.array, made)], [f.name for f in schema])
+                yield pa.RecordBatch.from_arrays([*map(part.column, places), *map(pa.array, made, kinds)], names)
 
     return documents.mapInArrow(run, schema)
 

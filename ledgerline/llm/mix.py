@@ -100,6 +100,7 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, most: int = MAX_REPEATS,
     rows, total = sized.agg(F.count("*"), F.sum("size")).first()
     total, buckets = max(total or 0, 1), max(1, math.ceil(rows / BUCKET))
     block = math.ceil(total / slots)
+    slots = math.ceil(total / block)
 
     sized = sized.withColumn("bucket", F.pmod(F.shiftrightunsigned("h", 20), F.lit(buckets)))
     bucket_sizes = durable(sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size")))

@@ -211,13 +211,13 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, name: str = "scor
     """Add the column ``name``, from 0 to 1, to every row; null and empty texts get the score of no words."""
     shared = documents.sparkSession.sparkContext.broadcast(model)
     given = documents.drop(name)
-    at = given.columns.index("text")
+    at, names = given.columns.index("text"), [*given.columns, name]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for k in range(0, len(batch), 1000):
                 part = batch.slice(k, 1000)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(shared.value.score(part.column(at)))], [*given.columns, name])
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(shared.value.score(part.column(at)))], names)
 
     return given.mapInArrow(run, _with(given.schema, name))
 
