@@ -75,10 +75,11 @@ def link_vectors(embeddings: DataFrame, least: float = COSINE) -> DataFrame:
             if len(batch):
                 x = matrix(batch.column(1))
                 x = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ axes
+                x = np.column_stack([x, batch.column(2).to_numpy()])  # copies travel behind the vector
                 lists = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel())
                 yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "vector"])
 
-    turned = durable(classes.select("class", "vector").mapInArrow(turn, "id long, vector array<double>"))
+    turned = durable(classes.select("class", "vector", "copies").mapInArrow(turn, "id long, vector array<double>"))
     tiles = -(-turned.count() // TILE)
     packed = durable(blocks(turned.withColumn("grp", F.pmod("id", F.lit(tiles))), 2 * TILE, 1))
 
@@ -86,29 +87,30 @@ def link_vectors(embeddings: DataFrame, least: float = COSINE) -> DataFrame:
         for batch in batches:
             for row in zip(*batch.columns):
                 (ids, x), (others, y) = unpack(*row[:2]), unpack(*row[2:])
-                i, j = close_pairs(x, y, least)
+                copies = np.concatenate([x[:, -1], y[:, -1]])
+                i, j = close_pairs(x[:, :-1], y[:, :-1], least)
                 if row[0].equals(row[2]):
                     i, j = i[i < j], j[i < j]
                 if len(i):
                     # One link to each group's smallest node keeps all that is connected connected.
                     both = np.concatenate([ids, others])
-                    nodes, node = np.unique(both, return_inverse=True)
+                    nodes, first, node = np.unique(both, return_index=True, return_inverse=True)
                     i, j = node[i], node[len(ids) + j]
                     label = _groups(i, j, len(nodes))
-                    partners = np.stack([np.concatenate([i, j]), np.concatenate([j, i])])
-                    linked = np.unique(partners[0])
-                    yield pa.RecordBatch.from_arrays([pa.array(nodes[linked]), pa.array(nodes[label[linked]]), pa.nulls(len(linked), pa.int64())], names)
-                    yield pa.RecordBatch.from_arrays([pa.array(nodes[partners[0]]), pa.nulls(len(partners[0]), pa.int64()), pa.array(nodes[partners[1]])], names)
+                    copies = copies[first]
+                    links = np.bincount(i, copies[j], len(nodes)) + np.bincount(j, copies[i], len(nodes))
+                    linked = np.flatnonzero(links)
+                    columns = nodes[linked], nodes[label[linked]], links[linked].astype(np.int64)
+                    yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names)
 
-    names = ["id", "group", "partner"]
+    names = ["id", "group", "links"]
     left = packed.withColumn("other", F.explode(F.sequence("grp", F.lit(tiles - 1))))
     right = packed.toDF("other", "ids_b", "vectors_b")
     pairs = left.join(right, "other").where((F.col("grp") < F.col("other")) | (F.col("ids") <= F.col("ids_b")))
     pairs = pairs.select("ids", "vectors", "ids_b", "vectors_b").repartition(max(1, min(10_000, tiles * (tiles + 1) // 2)))
-    found = durable(pairs.mapInArrow(compare, "id long, `group` long, partner long"))
-    copies = classes.select(F.col("class").alias("partner"), "copies")
-    links = found.where("partner is not null").join(copies, "partner").groupBy("id").agg(F.sum("copies").alias("links"))
-    groups = components(found.where("partner is null").select("id", "group"), "id", "group")
+    found = durable(pairs.mapInArrow(compare, "id long, `group` long, links long"))
+    links = found.groupBy("id").agg(F.sum("links").alias("links"))
+    groups = components(found.select("id", "group"), "id", "group")
     named = classes.select(F.col("class").alias("id"), "copies", "first").join(links, "id", "left").join(groups, "id", "left")
     named = named.withColumn("component", F.coalesce("component", "id"))
     smallest = named.groupBy("component").agg(F.min("first").alias("smallest"))
