@@ -104,7 +104,9 @@ def score_quality(documents: DataFrame, rows: int = TRAINING_ROWS) -> DataFrame:
     table = np.array([[int(v) for v in r.pattern.split(",")] for r in seen]).reshape(-1, len(names))
     likely = pattern_likelihoods(table, np.array([r["count"] for r in seen], float))
     by_pattern = {r.pattern: float(p) for r, p in zip(seen, likely)}
-    chosen = documents.select("text", F.xxhash64("doc_id", "text").alias("h"), pattern.alias("pattern")).orderBy("h").limit(rows).collect()
+    # Only the chosen texts are read again; their votes are known.
+    chosen = voted.select("h", "pattern").dropDuplicates(["h"]).orderBy("h").limit(rows)
+    chosen = documents.select("text", F.xxhash64("doc_id", "text").alias("h")).join(F.broadcast(chosen), "h").dropDuplicates(["h"]).orderBy("h").collect()
     scorer = LinearScorer().fit([r.text for r in chosen], np.array([by_pattern[r.pattern] for r in chosen]))
     shared = documents.sparkSession.sparkContext.broadcast((scorer, by_pattern))
 
