@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterator
 
 import numpy as np
@@ -29,6 +30,14 @@ def durable(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def bucketed(frame: DataFrame, key: str) -> DataFrame:
+    """The rows, written once to the shared folder in buckets of ``key``, so that joins on it leave them in place."""
+    spark, name = frame.sparkSession, f"bucketed_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    frame.write.bucketBy(buckets, key).option("path", f"{shared_root(spark)}/{name}").saveAsTable(name)
+    return spark.table(name)
+
+
 def text_chunks(column: pa.Array, limit: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Whole rows of a text column as (first row, offsets, bytes), about ``limit`` bytes at a time.
 

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import durable, mix64, prefix_hashes, span_hashes, text_chunks
+from ledgerline.llm.common import bucketed, durable, mix64, prefix_hashes, span_hashes, text_chunks
 
 LENGTH = 400
 HALF = LENGTH // 2
@@ -155,7 +155,7 @@ def cut_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFra
     ``whole_characters``, the rest of a character that a cut splits goes as well.
     """
     texts = documents.select(text_key().alias("key"), F.coalesce("text", F.lit("")).alias("text"))
-    texts = durable(texts.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies")))
+    texts = bucketed(texts.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies")), "key")
     long = texts.where(F.octet_length("text") >= LENGTH)
     anchors = durable(long.select("key", "text").mapInArrow(_anchors, "key long, anchor long, half long"))
     twice = anchors.groupBy("half").count().where("count > 1").select("half")
