@@ -22,6 +22,8 @@ HALF = LENGTH // 2
 SPOT = 16
 #: Parts into which the passages of one anchor are dealt by their distance from it.
 PARTS = 8
+#: Tasks that look up the texts of one anchored half.
+LOOKUPS = 16
 #: Passages matched together, about; the passages of one anchor and part always are.
 TOGETHER = 1 << 22
 _LOW = np.uint64(0xFFFFFFFF)
@@ -158,8 +160,9 @@ def cut_repeats(documents: DataFrame, whole_characters: bool = False) -> DataFra
     texts = bucketed(texts.groupBy("key").agg(F.first("text").alias("text"), F.count("*").alias("copies")), "key")
     long = texts.where(F.octet_length("text") >= LENGTH)
     anchors = durable(long.select("key", "text").mapInArrow(_anchors, "key long, anchor long, half long"))
-    twice = anchors.groupBy("half").count().where("count > 1").select("half")
-    named = anchors.join(twice, "half").groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
+    # A half that stands in very many texts is looked up by several tasks.
+    twice = anchors.groupBy("half").count().where("count > 1").select("half", F.explode(F.sequence(F.lit(0), F.lit(LOOKUPS - 1))).alias("salt"))
+    named = anchors.withColumn("salt", F.pmod("key", F.lit(LOOKUPS)).cast("int")).join(twice, ["half", "salt"]).groupBy("key").agg(F.collect_list("anchor").alias("anchors"))
     hashed = long.join(named, "key").select("key", "text", "anchors").mapInArrow(_hashed, "part long, key long, first long, hashes binary")
     runs = hashed.repartition("part").sortWithinPartitions("part").mapInArrow(_matched, "key long, first long, n long")
     runs = runs.groupBy("key").agg(F.collect_list(F.struct("first", "n")).alias("runs"))
