@@ -125,11 +125,14 @@ class AttentiveGru:
         return grad
 
 
-def _table(codes: np.ndarray, rows: np.ndarray, toxic: np.ndarray, use: np.ndarray, bits: int) -> np.ndarray:
+def _pairs(codes: np.ndarray, rows: np.ndarray, documents: int) -> np.ndarray:
+    """Each bucket with each document that holds it, once."""
+    return np.unique(codes.astype(np.int64) * documents + rows)
+
+
+def _table(pairs: np.ndarray, toxic: np.ndarray, use: np.ndarray, bits: int) -> np.ndarray:
     """How far the toxic documents that hold a bucket exceed what chance gives, in deviations."""
-    pairs = np.unique(codes.astype(np.int64) * len(toxic) + rows)
-    code, row = pairs // len(toxic), pairs % len(toxic)
-    code, row = code[use[row]], row[use[row]]
+    code, row = np.divmod(pairs[use[pairs % len(toxic)]], len(toxic))
     seen = np.bincount(code, minlength=1 << bits)
     expected = seen * toxic[use].mean() if use.any() else seen * 0.0
     surplus = np.bincount(code, toxic[row], minlength=1 << bits) - expected
@@ -145,21 +148,28 @@ class ToxicityModel:
         self.words, self.chars = np.zeros(1 << WORD_BITS, np.float32), np.zeros(1 << CHAR_BITS, np.float32)
         if not len(toxic):
             return self
-        _, offsets, data = next(text_chunks(pa.array(texts, pa.string()), 1 << 40))
-        codes = _codes(offsets, data)
-        byte_row = np.searchsorted(offsets, np.arange(len(codes[4])), "right") - 1
-        byte_row = np.minimum(byte_row, len(toxic) - 1)
-        fold = draw.integers(0, FOLDS, len(toxic))
+        column, fold, everything = pa.array(texts, pa.string()), draw.integers(0, FOLDS, len(toxic)), np.ones(len(toxic), bool)
+        words, chars = [], []
+        for at, offsets, data in text_chunks(column):
+            codes = _codes(offsets, data)
+            byte_row = np.repeat(np.arange(at, at + len(offsets) - 1), np.diff(offsets))
+            words.append(_pairs(codes[3], at + codes[2], len(toxic)))
+            chars.append(_pairs(codes[4][: len(data)], byte_row, len(toxic)))
+        words, chars = np.concatenate(words), np.concatenate(chars)
         # Each document is read with tables that never saw its own label.
-        inputs = np.zeros((len(codes[0]) + 1, INPUTS), np.float32)
-        for k in [*range(FOLDS), None]:
-            use = fold != k if k is not None else np.ones(len(toxic), bool)
-            self.words = _table(codes[3], codes[2], toxic, use, WORD_BITS)
-            self.chars = _table(codes[4], byte_row, toxic, use, CHAR_BITS)
-            if k is not None:
-                mine = np.append(fold[codes[2]] == k, False)
-                inputs[mine] = _inputs(codes, self.words, self.chars)[mine]
-        at, owner = _windows(codes[2], len(toxic))
+        tables = [(_table(words, toxic, fold != k, WORD_BITS), _table(chars, toxic, fold != k, CHAR_BITS)) for k in range(FOLDS)]
+        self.words, self.chars = _table(words, toxic, everything, WORD_BITS), _table(chars, toxic, everything, CHAR_BITS)
+        inputs, rows = [], []
+        for at, offsets, data in text_chunks(column):
+            codes = _codes(offsets, data)
+            rows.append(at + codes[2])
+            read = np.zeros((len(codes[0]), INPUTS), np.float32)
+            for k, known in enumerate(tables):
+                mine = fold[rows[-1]] == k
+                read[mine] = _inputs(codes, *known)[:-1][mine]
+            inputs.append(read)
+        inputs = np.concatenate([*inputs, np.zeros((1, INPUTS), np.float32)])
+        at, owner = _windows(np.concatenate(rows), len(toxic))
         strength = inputs[at, 0].max(1) + inputs[at, 2].max(1)
         mean, spread = {k: 0 * v for k, v in self.net.p.items()}, {k: 0 * v for k, v in self.net.p.items()}
         step = 0
