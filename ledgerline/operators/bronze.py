@@ -27,7 +27,7 @@ def typed_line(df: DataFrame, rules: RuleSet) -> Column:
         return kept_json
     hashed_json = F.to_json(F.struct(*[F.col(c) for c in hashed]))
     return F.when(hashed_json == "{}", kept_json).otherwise(
-        F.concat(F.regexp_replace(kept_json, r"\}$", ""), F.lit(","), F.substring(hashed_json, 2, 1 << 30))
+        F.concat(F.regexp_replace(kept_json, r"\}$", ""), F.lit(","), F.substr(hashed_json, F.lit(2)))
     )
 
 

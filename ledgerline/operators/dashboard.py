@@ -31,3 +31,13 @@ def daily_volume_card(volume: DataFrame) -> DataFrame:
 
 def daily_net_flow_card(net_flow: DataFrame) -> DataFrame:
     return ranked_top(net_flow, "netCents", "accountId")
+
+
+def write_csv(card: DataFrame, path: str) -> None:
+    """Write a card as one CSV file with a header; text keeps its white space.
+
+    A card is a top-k result, so one file always holds it.
+    """
+    card.orderBy("rank").coalesce(1).write.mode("errorifexists").options(
+        header=True, emptyValue="", dateFormat="yyyy-MM-dd", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False
+    ).csv(path)

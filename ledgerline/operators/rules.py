@@ -20,9 +20,6 @@ VALID_ACTIONS = ("keep", "hash", "drop", "partition-key")
 # A selector is "$." followed by one top-level field name.
 SELECTOR_PATTERN = r"^\$\.[A-Za-z0-9_]+$"
 
-# A rule set is configuration, never data; this bounds what is read to the driver.
-MAX_RULES_PER_SET = 10_000
-
 
 class RuleError(ValueError):
     """A rule set names an unknown action or an unsupported selector."""
@@ -76,13 +73,13 @@ def _check(name: str, rules: list[FieldRule]) -> RuleSet:
     for rule in rules:
         if rule.action not in VALID_ACTIONS:
             raise RuleError(
-                f"rule set {name!r}: invalid action {rule.action!r} for {rule.selector!r}; "
-                f"valid actions are {', '.join(VALID_ACTIONS)}"
+                f"rule {rule.position} of {name!r} ({rule.selector}) asks for {rule.action!r}; "
+                f"change it to one of: {', '.join(VALID_ACTIONS)}"
             )
     for rule in rules:
         if not isinstance(rule.selector, str) or not re.match(SELECTOR_PATTERN, rule.selector):
             raise RuleError(
-                f"rule set {name!r}: unsupported selector {rule.selector!r}; only $.fieldName is supported"
+                f"rule {rule.position} of {name!r} selects {rule.selector!r}; name one top-level field, as in $.accountId"
             )
     return RuleSet(name, tuple(sorted(rules, key=lambda r: r.position)))
 
@@ -100,16 +97,16 @@ def parse_rules_json(text: str, name: str = "rules") -> RuleSet:
 
 
 def load_rule_set(field_rules: DataFrame, name: str) -> RuleSet:
-    """Read one named rule set from a rules table and validate it."""
+    """Read one named rule set from a rules table and validate it.
+
+    A rule set is configuration, with a rule per field at most, so it is read whole.
+    """
     rows = (
         field_rules.where(F.col("rule_set") == name)
         .select("position", "selector", "action")
         .distinct()
-        .limit(MAX_RULES_PER_SET + 1)
         .collect()
     )
-    if len(rows) > MAX_RULES_PER_SET:
-        raise RuleError(f"rule set {name!r} has more than {MAX_RULES_PER_SET} rules")
     if not rows:
         raise RuleError(f"rule set {name!r} not found")
     return _check(name, [FieldRule(int(r.position), r.selector, r.action) for r in rows])

@@ -22,8 +22,11 @@ DEPLOYED_RULES = "deployed"
 
 
 def hmac_key(spark: SparkSession) -> str:
+    """The pseudonymization key; only a local session may go without one."""
     key = spark.conf.get(HMAC_KEY_SETTING, None)
     if not key:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError(f"{HMAC_KEY_SETTING} must hold the pseudonymization key")
         log.warning("%s is not set; using the sample-data key", HMAC_KEY_SETTING)
         return SAMPLE_DATA_KEY
     return key

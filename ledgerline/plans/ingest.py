@@ -293,4 +293,5 @@ def quarantine_retention(spark: SparkSession, folder: str, now: str = DEFAULT_RE
     store = QuarantineStore(lake)
     store.append(dead_letters(spark, folder))
     store.expire(now)
-    return store.read().select("stage", "source_id", "data", "arrived_at")
+    # The store as it is at ``now``, without what arrives later.
+    return store.read().where(F.col("arrived_at") < F.lit(now).cast("timestamp")).select("stage", "source_id", "data", "arrived_at")

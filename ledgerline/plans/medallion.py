@@ -305,15 +305,11 @@ def export_dashboard_csv(spark: SparkSession, folder: str) -> DataFrame:
     out = None
     for card, frame in cards.items():
         path = p.lake.results(card)
-        # A card holds at most 1,000 rows, so one file per card.
-        frame.orderBy("rank").coalesce(1).write.mode("errorifexists").option("header", True).option(
-            "emptyValue", ""
-        ).option("dateFormat", "yyyy-MM-dd").csv(path)
-        lines = spark.read.text(path)
-        header = ",".join(frame.columns)
-        summary = lines.agg(
-            (F.count(F.lit(1)) - F.sum((F.col("value") == header).cast("int"))).alias("rows")
-        ).select(F.lit(card).alias("card"), F.col("rows").cast("bigint"), F.lit(header).alias("header"))
+        dashboard.write_csv(frame, path)
+        written = spark.read.option("header", True).option("multiLine", True).csv(path)
+        summary = written.agg(F.count(F.lit(1)).alias("rows")).select(
+            F.lit(card).alias("card"), "rows", F.lit(",".join(written.columns)).alias("header")
+        )
         out = summary if out is None else out.unionByName(summary)
     return out
 
@@ -398,12 +394,12 @@ def notification_driven_merge(spark: SparkSession, folder: str) -> DataFrame:
         )
     )
     days = changed_days(keys).select(*PARTITION_COLUMNS).distinct()
-    lines = bronze.scan_in_order(spark, p.lake.bronze).join(days, PARTITION_COLUMNS, "left_semi")
+    # There are no more announced days than days in the calendar, so their names fit the plan.
+    lines = bronze.scan_in_order(spark, p.lake.bronze, [tuple(r) for r in days.collect()])
     # Days merge in ascending order: an id seen on an earlier day wins.
     order = F.struct(*[F.col(c) for c in PARTITION_COLUMNS], F.col("line_order"))
     lines = lines.withColumn("line_order", order)
-    bronze.register_days(p.lake, [])
-    bronze.register_table(p.lake)
+    bronze.register_days(p.lake, [tuple(r) for r in lines.select(*PARTITION_COLUMNS).distinct().collect()])
     merge_from_bronze(p, lines)
     p.refresh_gold()
     day = partition_date(F.col("year"), F.col("month"), F.col("day"))

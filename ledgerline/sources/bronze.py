@@ -43,10 +43,16 @@ def scan(spark, root: str) -> DataFrame:
     return spark.read.schema(BRONZE_SCHEMA).json(root)
 
 
-def scan_in_order(spark, root: str) -> DataFrame:
+def scan_in_order(spark, root: str, days: list[tuple[str, str, str]] | None = None) -> DataFrame:
     """Bronze lines with ``line_order``: files in the order they were
-    written, then lines in file order."""
-    lines = scan(spark, root).select(
+    written, then lines in file order.
+
+    With ``days`` (year, month and day as in the folder names) only those days' folders are read.
+    """
+    lines = scan(spark, root)
+    if days is not None:
+        lines = lines.where(F.concat_ws("-", *PARTITION_COLUMNS).isin(["-".join(d) for d in days]))
+    lines = lines.select(
         "*",
         F.col("_metadata.file_modification_time").alias("_file_time"),
         F.col("_metadata.file_path").alias("_file_path"),

@@ -65,10 +65,13 @@ class QuarantineStore:
         return self.lake.read_table(QUARANTINE_VIEW)
 
     def expire(self, now: str, days: int = RETENTION_DAYS) -> None:
-        """Keep rows that arrived in [now - days, now); publish them as a new version."""
+        """Publish a new version without the rows that arrived more than ``days`` before ``now``.
+
+        Newer rows stay, as do rows whose arrival is unknown.
+        """
         current = self.read()
         start = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
-        kept = current.where((F.col("arrived_at") >= start) & (F.col("arrived_at") < F.lit(now).cast("timestamp")))
+        kept = current.where(F.col("arrived_at").isNull() | (F.col("arrived_at") >= start))
         version = uuid.uuid4().hex[:12]
         location = f"{self.lake.quarantine}/v={version}"
         kept.write.mode("errorifexists").parquet(location)

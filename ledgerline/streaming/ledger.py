@@ -10,22 +10,33 @@ on every attempt.
 
 from __future__ import annotations
 
-from pyspark.sql import SparkSession
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 _SCHEMA = T.StructType([T.StructField("sink", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
+def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
+    """The Parquet rows under ``path``, or none if nothing was written there yet.
+
+    Any other failure is raised: taken for an empty folder, it would repeat finished work.
+    """
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], schema)
+
+
 class BatchLedger:
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path
 
     def done(self, sink: str, batch_id: int) -> bool:
-        try:
-            rows = self.spark.read.schema(_SCHEMA).parquet(self.path)
-        except Exception:
-            return False
+        rows = read_if_written(self.spark, self.path, _SCHEMA)
         return rows.where((rows.sink == sink) & (rows.batch_id == batch_id)).limit(1).count() > 0
 
     def record(self, sink: str, batch_id: int) -> None:
