@@ -1,10 +1,12 @@
 """Mixing sources to target weights with a low-discrepancy schedule.
 
-The mix is a schedule of slots.  Slot i takes the point frac(i * golden ratio), and the source
-in whose share of the cumulative targets that point falls.  Such points fill the interval
-evenly, so every stretch of the schedule holds the sources near their target shares.  A slot
-that is its source's k-th takes block k of the source: its documents in a shuffled order that
-depends only on the seed, laid end to end, repeated, and cut into blocks of equal word counts.
+The mix is a schedule of slots.  Of n slots, slot i takes the point i * step mod n, and the
+source in whose share of the cumulative block counts that point falls.  The step is near n times
+the golden ratio, so the points fill the interval evenly and every stretch of the schedule holds
+the sources near their target shares; it shares no factor with n, so each point comes up once and
+each source gets exactly its number of blocks.  A slot that is its source's k-th takes block k of
+the source: its documents in a shuffled order that depends only on the seed, laid end to end,
+repeated, and cut into blocks of equal word counts, of which the last ends at the target.
 
 Everything is built from DataFrame functions.  A source of any size is spread over buckets;
 only one row for each bucket and one for each source ever meet in a group.
@@ -23,13 +25,13 @@ from ledgerline.llm.common import WORD, durable
 WEIGHTS = (5, 2, 1)
 #: How often a document may be taken at most.
 MAX_REPEATS = 3
-#: Slots of a schedule.  A block is the corpus over this number, so shares keep their precision at any size.
+#: Slots of a schedule at least, as far as there are words.
 SLOTS = 1 << 18
+#: Words of a block at most, so that the number of slots grows with the corpus.
+BLOCK = 256
 #: Documents of one bucket, about.
 BUCKET = 1000
 GOLDEN = (math.sqrt(5) - 1) / 2
-#: Cells of the unit interval over which points and shares are joined.
-CELLS = 4096
 
 
 def word_count(text: Column) -> Column:
@@ -64,18 +66,38 @@ def source_targets(sizes: DataFrame, weights=WEIGHTS, most: int = MAX_REPEATS) -
     )
 
 
-def schedule(targets: DataFrame, total: int, slots: int = SLOTS) -> DataFrame:
-    """``slot``, ``rank`` of its source and ``block``: how many earlier slots that source has."""
+def slot_step(slots: int) -> int:
+    """A step without a common factor with ``slots``, near their golden section, that spreads points evenly.
+
+    Steps i and j come close together where step / slots is close to a simple fraction, which
+    shows as a large quotient in its continued fraction.
+    """
+
+    def largest_quotient(step: int) -> int:
+        a, b, largest = slots, step, 0
+        while b:
+            largest, a, b = max(largest, a // b), b, a % b
+        return largest
+
+    middle = round(slots * GOLDEN)
+    steps = [k for k in range(max(1, middle - 50), middle + 51) if math.gcd(k, slots) == 1]
+    return min(steps, key=largest_quotient)
+
+
+def schedule(targets: DataFrame, slots: int) -> DataFrame:
+    """``slot``, ``rank`` of its source and ``block``: how many earlier slots that source has.
+
+    ``targets`` has the ``rank`` and number of ``blocks`` of each source; ``slots`` is their sum.
+    """
     upto = Window.orderBy("rank").rowsBetween(Window.unboundedPreceding, 0)
-    shares = targets.select("rank", F.sum("target").over(upto).alias("to"), F.col("target").alias("t")).where("t > 0")
-    shares = shares.select("rank", ((F.col("to") - F.col("t")) / total).alias("from"), (F.col("to") / total).alias("to"))
-    # The last share also takes what rounding leaves below 1.
-    last = shares.agg(F.max("rank").alias("last"))
-    shares = shares.join(F.broadcast(last)).withColumn("to", F.when(F.col("rank") == F.col("last"), 2.0).otherwise(F.col("to")))
-    shares = shares.withColumn("cell", F.explode(F.sequence((F.col("from") * CELLS).cast("int"), F.least(F.lit(CELLS), (F.col("to") * CELLS).cast("int")))))
-    points = targets.sparkSession.range(slots).select(F.col("id").alias("slot"), (F.col("id") * GOLDEN % 1.0).alias("point"))
-    points = points.withColumn("cell", (F.col("point") * CELLS).cast("int"))
-    placed = points.join(shares, "cell").where("point >= from and point < to").select("slot", "rank")
+    shares = targets.select("rank", F.sum("blocks").over(upto).alias("to"), "blocks").where("blocks > 0")
+    stretches = F.explode(F.sequence(F.col("to") - F.col("blocks"), F.col("to") - 1, F.lit(BUCKET).cast("long")))
+    shares = shares.select("rank", "to", stretches.alias("from")).repartition(slots // (50 * BUCKET) + 1, "rank", "from")
+    points = shares.select("rank", F.explode(F.sequence("from", F.least("to", F.col("from") + BUCKET) - 1)).alias("point"))
+    # The slot of a point is point * back mod slots, multiplied in two parts to stay within 64 bits.
+    back = pow(slot_step(slots), -1, slots)
+    high, low = F.shiftright("point", 20) * F.lit((back << 20) % slots), F.col("point").bitwiseAND(F.lit((1 << 20) - 1)) * F.lit(back)
+    placed = points.select("rank", ((high + low) % slots).cast("long").alias("slot"))
     # Count earlier slots of a source within stretches of the schedule, then the stretches before.
     placed = placed.withColumn("stretch", F.floor(F.col("slot") / BUCKET))
     counts = placed.groupBy("rank", "stretch").count()
@@ -88,26 +110,29 @@ def schedule(targets: DataFrame, total: int, slots: int = SLOTS) -> DataFrame:
 def mix_sources(documents: DataFrame, weights=WEIGHTS, most: int = MAX_REPEATS, slots: int = SLOTS, seed: int = 7) -> tuple[DataFrame, DataFrame]:
     """Mix ``documents(doc_id, text, source)``; returns (sized documents, pieces of the mix).
 
-    Sized documents: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``key``.
+    Sized documents: ``doc_id``, ``source``, ``size`` (words), ``source_size``, ``target``, ``start``
+    (words of its source before it), ``key``.
     Pieces: ``slot``, ``key`` of a document, ``pass`` (0 for its first use), ``first`` (its first
-    word taken, from 0) and ``words``.  Each source's words come within a few blocks of its target,
-    a block being all words over ``slots``, and no document gives more than ``most`` times its
-    words.  Null sources form a source of their own; null, empty and blank texts have size 0 and
+    word taken, from 0) and ``words``.  Each source gives its target, rounded to whole words and at
+    least one if the target is positive, and no document gives more than ``most`` times its words.
+    The schedule has ``slots`` slots or more unless words are fewer.  Null sources form a source of their own; null, empty and blank texts have size 0 and
     give no pieces; repeated rows count as documents of their own; no documents give no pieces.
     """
     sized = documents.select("doc_id", "source", word_count(F.col("text")).alias("size"), F.xxhash64(F.lit(seed), "doc_id", "text").alias("h"))
     sized = durable(sized)
     rows, total = sized.agg(F.count("*"), F.sum("size")).first()
     total, buckets = max(total or 0, 1), max(1, math.ceil(rows / BUCKET))
-    block = math.ceil(total / slots)
-    slots = math.ceil(total / block)
+    block = min(BLOCK, math.ceil(total / slots))
 
     sized = sized.withColumn("bucket", F.pmod(F.shiftrightunsigned("h", 20), F.lit(buckets)))
     bucket_sizes = durable(sized.groupBy("source", "bucket").agg(F.sum("size").alias("bucket_size")))
     targets = durable(source_targets(bucket_sizes.groupBy("source").agg(F.sum("bucket_size").alias("source_size")), weights, most))
+    targets = targets.withColumn("wanted", F.when(F.col("target") > 0, F.greatest(F.round("target"), F.lit(1.0))).otherwise(0).cast("long"))
+    targets = targets.withColumn("blocks", F.ceil(F.col("wanted") / block))
+    slots = targets.agg(F.sum("blocks")).first()[0] or 1
     earlier = Window.partitionBy("rank").orderBy("bucket").rowsBetween(Window.unboundedPreceding, -1)
     starts = bucket_sizes.join(targets.withColumnRenamed("source", "s"), F.col("source").eqNullSafe(F.col("s"))).select(
-        F.col("source").alias("s"), F.col("bucket").alias("b"), "rank", "source_size", "target",
+        F.col("source").alias("s"), F.col("bucket").alias("b"), "rank", "source_size", "target", "wanted",
         F.coalesce(F.sum("bucket_size").over(earlier), F.lit(0)).alias("bucket_start"),
     )
     same = F.col("source").eqNullSafe(F.col("s")) & (F.col("bucket") == F.col("b"))
@@ -115,19 +140,19 @@ def mix_sources(documents: DataFrame, weights=WEIGHTS, most: int = MAX_REPEATS,
     placed = durable(
         sized.join(starts, same)
         .withColumn("start", F.col("bucket_start") + F.sum("size").over(within) - F.col("size"))
-        .select("doc_id", "source", "size", "source_size", "target", "rank", "start", F.monotonically_increasing_id().alias("key"))
+        .select("doc_id", "source", "size", "source_size", "target", "wanted", "rank", "start", F.monotonically_increasing_id().alias("key"))
     )
 
     # A document covers the same stretch of its source's words in every pass; each stretch meets its blocks.
     used = placed.where("size > 0").withColumn("pass", F.explode(F.array(*map(F.lit, range(most)))))
     used = used.withColumn("at", F.col("pass") * F.col("source_size") + F.col("start"))
-    used = used.where(F.col("at") < F.col("target") + 64.0 * block)
-    used = used.withColumn("block", F.explode(F.sequence(F.floor(F.col("at") / block), F.floor((F.col("at") + F.col("size") - 1) / block))))
-    begin, end = F.greatest("at", F.col("block") * block), F.least(F.col("at") + F.col("size"), (F.col("block") + 1) * block)
-    pieces = used.join(schedule(targets, total, slots), ["rank", "block"]).select(
+    used = used.where(F.col("at") < F.col("wanted")).withColumn("end", F.least(F.col("at") + F.col("size"), "wanted"))
+    used = used.withColumn("block", F.explode(F.sequence(F.floor(F.col("at") / block), F.floor((F.col("end") - 1) / block))))
+    begin, end = F.greatest("at", F.col("block") * block), F.least("end", (F.col("block") + 1) * block)
+    pieces = used.join(schedule(targets, slots), ["rank", "block"]).select(
         "slot", "key", "pass", (begin - F.col("at")).alias("first"), (end - begin).alias("words")
     )
-    return placed.drop("rank", "start"), pieces
+    return placed.drop("rank", "wanted"), pieces
 
 
 def source_mix(spark, folder: str) -> DataFrame:
@@ -142,11 +167,11 @@ def source_mix(spark, folder: str) -> DataFrame:
 def mixed_documents(documents: DataFrame) -> DataFrame:
     """The documents of the mix, in the columns of ``documents``: one row for each use.
 
-    A document that the mix uses r times appears r times.  Where the schedule ends inside a
-    document, that use appears if at least half of its words are taken.
+    A document that the mix uses r times appears r times.  Where a source's target ends inside a
+    document, that use appears if at least half of its words are taken or the source would have none.
     """
     sized, pieces = mix_sources(documents)
     uses = pieces.groupBy("key", "pass").agg(F.sum("words").alias("words"))
-    uses = uses.join(sized.select("key", "doc_id", "size"), "key").where("2 * words >= size").select("doc_id", "pass")
+    uses = uses.join(sized.select("key", "doc_id", "size", "start"), "key").where("2 * words >= size or start = 0 and pass = 0").select("doc_id", "pass")
     uses = uses.groupBy("doc_id").agg(F.count("*").alias("uses"))
     return documents.join(uses, "doc_id").withColumn("uses", F.explode(F.array_repeat("uses", F.col("uses").cast("int")))).select(*documents.columns)

@@ -9,7 +9,7 @@ from collections import Counter
 import pytest
 
 from ledgerline.llm.byte_bpe import ByteBpe, definition_of
-from ledgerline.llm.mix import mix_sources
+from ledgerline.llm.mix import mix_sources, mixed_documents
 from ledgerline.llm.ngram_join import jaccard_components
 from ledgerline.llm.repeats import cut_repeats, text_key
 from ledgerline.llm.tool_calls import link_tool_calls
@@ -85,6 +85,27 @@ def test_mix_reaches_targets(spark):
         assert abs(total[source] - wanted) <= 0.02 * wanted + 20
 
 
+def test_mix_keeps_small_sources(spark):
+    rows = [(i, "a b c d e " * 40, "large" if i % 2 else "other") for i in range(100)]
+    rows += [(100 + i, "a b c d e", f"small{i}") for i in range(20)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    sized, pieces = mix_sources(documents, slots=16)
+    taken = {r.key: r.taken for r in pieces.groupBy("key").agg({"words": "sum"}).toDF("key", "taken").collect()}
+    total, target = Counter(), {}
+    for r in sized.collect():
+        total[r.source] += taken.get(r.key, 0)
+        target[r.source] = r.target
+    assert all(abs(total[source] - wanted) <= 0.5 for source, wanted in target.items())
+    slots = [r.slot for r in pieces.select("slot").distinct().collect()]
+    assert sorted(slots) == list(range(len(slots)))
+
+
+def test_mixed_documents_hold_every_source(spark):
+    rows = [(i, "a b c d e f g h", f"source{i:02}") for i in range(30)]
+    mixed = mixed_documents(spark.createDataFrame(rows, "doc_id long, text string, source string"))
+    assert mixed.select("source").distinct().count() == 30
+
+
 def test_toxicity_learns_marked_words():
     # Invented texts: made-up words, of which two stand for insults.
     draw = random.Random(2)
