@@ -2,7 +2,8 @@
 
 The tree is fitted on a bounded sample and every vector is filed under a leaf.  A query walks
 the tree through a priority queue, nearest centre first, and visits as many leaves as queries of
-the sample needed to reach the wanted recall against brute force.
+the sample needed to reach the wanted recall against brute force, and more if those hold too few
+vectors.
 """
 
 from __future__ import annotations
@@ -63,13 +64,17 @@ class KMeansTree:
                 todo += [(child, rows[near == k]) for k, child in enumerate(children)]
         return out
 
-    def order(self, query: np.ndarray, visits: int) -> list[int]:
-        """The first ``visits`` leaves that a best-bin-first walk meets."""
-        heap, met = [(0.0, 0)], []
-        while heap and len(met) < visits:
+    def order(self, query: np.ndarray, visits: int, held: np.ndarray | None = None, least: int = 0) -> list[int]:
+        """The first ``visits`` leaves that a best-bin-first walk meets, and those after until ``least`` vectors are met.
+
+        ``held`` counts the vectors of each leaf.
+        """
+        heap, met, found = [(0.0, 0)], [], 0
+        while heap and (len(met) < visits or found < least):
             _, node = heapq.heappop(heap)
             if node < 0:
                 met.append(-node - 1)
+                found += 0 if held is None else held[-node - 1]
                 continue
             centres, children = self.nodes[node]
             for far, child in zip(((centres - query) ** 2).sum(1), children):
@@ -91,7 +96,8 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
     """The ``k`` nearest rows of ``embeddings(vec_id, embedding)`` found for each row of ``queries``.
 
     Returns ``query_id, rank, vec_id, score`` with the Euclidean distance as score; ties go to the
-    smaller ``vec_id``, and a query never finds its own id.  Vectors that are null, empty, zero,
+    smaller ``vec_id``, and a query never finds its own id.  Every query gets ``k`` rows where there are
+    as many other vectors.  Vectors that are null, empty, zero,
     hold null or non-finite components or have other than the greatest length take no part.
     """
     points, asked = (
@@ -103,23 +109,32 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
     if width is None:
         return embeddings.sparkSession.createDataFrame([], result)
     points, asked = points.where(F.size("vector") == width), asked.where(F.size("vector") == width)
-    tree = embeddings.sparkSession.sparkContext.broadcast(KMeansTree(sample_matrix(points, SAMPLE)))
-
-    def file(every: bool):
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for batch in batches:
-                if not len(batch):
-                    continue
-                x = matrix(batch.column(1))
-                if every:
-                    yield pa.RecordBatch.from_arrays([pa.array(tree.value.leaf(x)), *batch.columns], ["grp", "id", "vector"])
-                    continue
-                for at in range(0, len(x), 100):
-                    met = [tree.value.order(q, tree.value.visits) for q in x[at : at + 100]]
-                    rows = pa.array(np.repeat(np.arange(len(met)), [len(m) for m in met]) + at)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(met)), *(c.take(rows) for c in batch.columns)], ["grp", "id", "vector"])
-
-        return run
+    points, asked = (x.select(F.col("id").cast("long"), F.col("vector").cast("array<float>")) for x in (points, asked))
+    context = embeddings.sparkSession.sparkContext
+    tree = context.broadcast(KMeansTree(sample_matrix(points, SAMPLE)))
+
+    def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            if len(batch):
+                yield pa.RecordBatch.from_arrays([pa.array(tree.value.leaf(matrix(batch.column(1)))), *batch.columns], ["grp", "id", "vector"])
+
+    def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in file(batches):
+            yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(batch.column(0), return_counts=True))], ["grp", "held"])
+
+    counts = np.zeros(tree.value.leaves, np.int64)
+    for leaf, count in points.mapInArrow(tally, "grp long, held long").groupBy("grp").agg(F.sum("held")).collect():
+        counts[leaf] = count
+    held = context.broadcast(counts)
+
+    def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            x = matrix(batch.column(1)) if len(batch) else ()
+            for at in range(0, len(x), 100):
+                # One vector more than wanted, as the query may meet itself.
+                met = [tree.value.order(q, tree.value.visits, held.value, k + 1) for q in x[at : at + 100]]
+                rows = pa.array(np.repeat(np.arange(len(met)), [len(m) for m in met]) + at)
+                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(met)), *(c.take(rows) for c in batch.columns)], ["grp", "id", "vector"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -137,9 +152,8 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
                     yield pa.RecordBatch.from_arrays([pa.array(np.array(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
 
     kind = "grp long, id long, vector array<float>"
-    points, asked = (x.select(F.col("id").cast("long"), F.col("vector").cast("array<float>")) for x in (points, asked))
-    filed = blocks(points.mapInArrow(file(True), kind), 1024)
-    sought = blocks(asked.mapInArrow(file(False), kind), 256, 4).toDF("grp", "ids_b", "vectors_b")
+    filed = blocks(points.mapInArrow(file, kind), 1024)
+    sought = blocks(asked.mapInArrow(seek, kind), 256, 4).toDF("grp", "ids_b", "vectors_b")
     found = filed.join(sought, "grp").select("ids", "vectors", "ids_b", "vectors_b").mapInArrow(search, "query_id long, vec_id long, score double")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
     return durable(ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))

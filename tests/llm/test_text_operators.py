@@ -6,10 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 
 from ledgerline.llm.byte_bpe import ByteBpe, definition_of
 from ledgerline.llm.mix import mix_sources, mixed_documents
+from ledgerline.llm.nearest import nearest
 from ledgerline.llm.ngram_join import jaccard_components
 from ledgerline.llm.repeats import cut_repeats, text_key
 from ledgerline.llm.tool_calls import link_tool_calls
@@ -106,6 +108,15 @@ def test_mixed_documents_hold_every_source(spark):
     assert mixed.select("source").distinct().count() == 30
 
 
+def test_outliers_get_all_neighbours(spark):
+    draw = np.random.default_rng(3)
+    tight = np.repeat(draw.normal(size=(60, 8)), 40, axis=0) + draw.normal(size=(2400, 8)) * 1e-3
+    rows = [(i, x.tolist()) for i, x in enumerate(np.concatenate([tight, draw.normal(size=(60, 8)) * 3]))]
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    found = {r.query_id: r["count"] for r in nearest(embeddings, embeddings).groupBy("query_id").count().collect()}
+    assert [i for i in range(len(rows)) if found.get(i) != 10] == []
+
+
 def test_toxicity_learns_marked_words():
     # Invented texts: made-up words, of which two stand for insults.
     draw = random.Random(2)
