@@ -39,20 +39,38 @@ def canonical(value) -> str:
     return json.dumps(value, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
 
 
+def _earliest(rows: DataFrame, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The earliest row of each identifier, and every other different row with a ``status``."""
+    keys = ["conv_id", "call_id"]
+    rows, named = rows.select(*keys, *columns), F.col("conv_id").isNotNull() & F.col("call_id").isNotNull()
+    # The hash passes over nulls, so where they stand is hashed too.
+    content = F.xxhash64(*columns, *(F.col(c).isNull() for c in columns))
+    first = rows.where(named).groupBy(*keys).agg(F.min(F.struct(*columns)).alias("r"), (F.min(content) < F.max(content)).alias("differs"))
+    first = first.select(*keys, "r.*", "differs")
+    differing = first.where("differs")
+    conflicting = rows.join(differing.select(*keys), keys, "left_semi").subtract(differing.select(*rows.columns))
+    unnamed = rows.where(~named).distinct()
+    others = conflicting.withColumn("status", F.lit("conflicting")).unionByName(unnamed.withColumn("status", F.lit("unidentified")))
+    return first.drop("differs"), others
+
+
 def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dict]) -> DataFrame:
-    """One row per call (``conv_id``, ``call_id``): ``depth``, ``status``, ``problem`` and ``message``.
+    """Calls with their results, by ``conv_id`` and ``call_id``: ``turn``, ``depth``, ``status``, ``problem`` and ``message``.
 
     ``calls`` has ``conv_id, call_id, parent_id, turn, name, arguments`` (``parent_id`` is the call
     whose result this one uses) and ``results`` has ``conv_id, call_id, turn, content``.  Sorting a
     conversation by ``depth, turn, call_id`` puts every call after those it depends on; calls in or
-    behind a circle have no depth.  A parent that does not exist counts as none.  Of calls or
-    results that repeat an identifier the earliest counts.  Rows without identifiers are left out.
+    behind a circle have no depth.  A parent that does not exist counts as none.
+
+    Exact repeats count once.  Of different calls, or results, with one identifier the earliest is
+    linked.  What can't be linked has a row of its own without depth: the other calls and results
+    of that identifier (``conflicting``), results without a call (``uncalled``) and rows without
+    an identifier (``unidentified``).
     """
     keys = ["conv_id", "call_id"]
-    calls = calls.where("conv_id is not null and call_id is not null").groupBy(*keys)
-    calls = durable(calls.agg(F.min(F.struct("turn", "name", "arguments", "parent_id")).alias("c")).select(*keys, "c.*"))
-    results = results.where("conv_id is not null and call_id is not null").groupBy(*keys)
-    results = results.agg(F.min(F.struct("turn", "content")).alias("r"), F.lit(True).alias("answered")).select(*keys, "r.content", "answered")
+    calls, other_calls = _earliest(calls, ["turn", "name", "arguments", "parent_id"])
+    results, other_results = _earliest(results, ["turn", "content"])
+    calls = durable(calls)
 
     # Each round doubles how far a call looks up its chain, so a chain of n calls takes log n rounds.
     known = calls.select("conv_id", F.col("call_id").alias("parent_id"), F.lit(True).alias("known"))
@@ -78,6 +96,12 @@ def link_tool_calls(calls: DataFrame, results: DataFrame, schemas: dict[str, dic
         return pd.DataFrame(rows, columns=["problem", "message"])
 
     written = F.pandas_udf(write, "problem string, message string")("call_id", "name", "arguments", "content")
-    linked = calls.join(results, keys, "left").join(depths, keys).withColumn("w", written)
-    status = F.when(F.col("w.problem").isNotNull(), "invalid").when(F.col("depth").isNull(), "circular").when(F.col("answered"), "linked").otherwise("unanswered")
-    return linked.select(*keys, "turn", "depth", status.alias("status"), "w.problem", "w.message")
+    calls = calls.join(depths, keys).withColumn("called", F.lit(True))
+    results = results.withColumnRenamed("turn", "answer_turn").withColumn("answered", F.lit(True))
+    linked = calls.join(results, keys, "full").withColumn("turn", F.when(F.col("called"), F.col("turn")).otherwise(F.col("answer_turn")))
+    linked = linked.withColumn("status", F.when(F.col("called").isNull(), "uncalled"))
+    for others, called in ((other_calls, True), (other_results, None)):
+        linked = linked.unionByName(others.withColumn("called", F.lit(called).cast("boolean")), allowMissingColumns=True)
+    linked = linked.withColumn("w", written).withColumn("problem", F.when(F.col("called"), F.col("w.problem")))
+    status = F.when(F.col("problem").isNotNull(), "invalid").when(F.col("depth").isNull(), "circular").when(F.col("answered"), "linked").otherwise("unanswered")
+    return linked.select(*keys, "turn", "depth", F.coalesce("status", status).alias("status"), "problem", "w.message")

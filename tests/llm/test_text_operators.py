@@ -1,6 +1,7 @@
 """Text operators against brute force on small invented rows."""
 
 import hashlib
+import json
 import os
 import random
 import re
@@ -142,3 +143,16 @@ def test_tool_calls_are_linked_in_order(spark):
         "a": ("linked", 0), "b": ("unanswered", 1), "c": ("circular", None), "d": ("circular", None), "e": ("invalid", 0), "f": ("invalid", 0)
     }
     assert found["a"].message == '{"arguments":{"x":1},"id":"a","name":"t","result":"ok"}'
+
+
+def test_tool_calls_lose_no_row(spark):
+    # Invented calls and results: repeats, conflicts, a result without a call and rows without identifiers.
+    calls = [(1, "a", None, 0, "t", "1"), (1, "a", None, 0, "t", "1"), (1, "a", None, 0, "t", "2"), (1, None, None, 3, "t", "3")]
+    calls = spark.createDataFrame(calls, "conv_id long, call_id string, parent_id string, turn long, name string, arguments string")
+    results = [(1, "a", 1, "ok"), (1, "a", 1, "ok"), (1, "a", 2, "no"), (1, "b", 5, "lost"), (None, "a", 6, "whose")]
+    results = spark.createDataFrame(results, "conv_id long, call_id string, turn long, content string")
+    found = [(r.status, r.turn, json.loads(r.message)) for r in link_tool_calls(calls, results, {"t": {"type": "integer"}}).collect()]
+    assert sorted((status, turn, m["arguments"], m["result"]) for status, turn, m in found if status != "linked") == [
+        ("conflicting", 0, 2, None), ("conflicting", 2, None, "no"), ("uncalled", 5, None, "lost"), ("unidentified", 3, 3, None), ("unidentified", 6, None, "whose")
+    ]
+    assert [m for status, _, m in found if status == "linked"] == [{"id": "a", "name": "t", "arguments": 1, "result": "ok"}]
