@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import durable
-from ledgerline.llm.vectors import blocks, matrix, sample_matrix, unpack, usable
+from ledgerline.llm.vectors import blocks, by_length, sample_matrix, unpack, usable
 
 NEIGHBOURS = 10
 #: Vectors on which tree and number of visits are fitted at most; all vectors are indexed.
@@ -96,45 +96,55 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
     """The ``k`` nearest rows of ``embeddings(vec_id, embedding)`` found for each row of ``queries``.
 
     Returns ``query_id, rank, vec_id, score`` with the Euclidean distance as score; ties go to the
-    smaller ``vec_id``, and a query never finds its own id.  Every query gets ``k`` rows where there are
-    as many other vectors.  Vectors that are null, empty, zero,
-    hold null or non-finite components or have other than the greatest length take no part.
+    smaller ``vec_id``, and a query never finds its own id.  Vectors are compared with those of
+    their own length, and every query gets ``k`` rows where there are as many others.  Vectors that
+    are null, empty, zero or hold null or non-finite components take no part.
     """
     points, asked = (
         x.where(usable(F.col("embedding")) & F.col("vec_id").isNotNull()).select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
         for x in (embeddings, queries)
     )
-    width = points.agg(F.max(F.size("vector"))).first()[0]
+    points, asked = (x.select(F.col("id").cast("long"), F.col("vector").cast("array<float>")) for x in (points, asked))
     result = "query_id long, rank int, vec_id long, score double"
-    if width is None:
+    trees, leaves = {}, 0
+    for length, count in sorted(points.groupBy(F.size("vector")).count().collect()):
+        # A few vectors need no more than one leaf.
+        alike = points.where(F.size("vector") == length)
+        tree = KMeansTree(sample_matrix(alike, SAMPLE) if count > LEAF else np.zeros((1, length)))
+        trees[length], leaves = (tree, leaves), leaves + tree.leaves
+    if not trees:
         return embeddings.sparkSession.createDataFrame([], result)
-    points, asked = points.where(F.size("vector") == width), asked.where(F.size("vector") == width)
-    points, asked = (x.select(F.col("id").cast("long"), F.col("vector").cast("array<float>")) for x in (points, asked))
     context = embeddings.sparkSession.sparkContext
-    tree = context.broadcast(KMeansTree(sample_matrix(points, SAMPLE)))
+    # For each length its tree and the number of its first leaf among those of all trees.
+    forest = context.broadcast(trees)
 
     def file(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                yield pa.RecordBatch.from_arrays([pa.array(tree.value.leaf(matrix(batch.column(1)))), *batch.columns], ["grp", "id", "vector"])
+            for length, rows, x in by_length(batch.column(1)):
+                tree, first = forest.value[length]
+                yield pa.RecordBatch.from_arrays([pa.array(tree.leaf(x) + first), *(c.take(rows) for c in batch.columns)], ["grp", "id", "vector"])
 
     def tally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in file(batches):
             yield pa.RecordBatch.from_arrays([*map(pa.array, np.unique(batch.column(0), return_counts=True))], ["grp", "held"])
 
-    counts = np.zeros(tree.value.leaves, np.int64)
+    counts = np.zeros(leaves, np.int64)
     for leaf, count in points.mapInArrow(tally, "grp long, held long").groupBy("grp").agg(F.sum("held")).collect():
         counts[leaf] = count
     held = context.broadcast(counts)
 
     def seek(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            x = matrix(batch.column(1)) if len(batch) else ()
-            for at in range(0, len(x), 100):
-                # One vector more than wanted, as the query may meet itself.
-                met = [tree.value.order(q, tree.value.visits, held.value, k + 1) for q in x[at : at + 100]]
-                rows = pa.array(np.repeat(np.arange(len(met)), [len(m) for m in met]) + at)
-                yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(met)), *(c.take(rows) for c in batch.columns)], ["grp", "id", "vector"])
+            for length, alike, x in by_length(batch.column(1)):
+                if length not in forest.value:
+                    continue
+                tree, first = forest.value[length]
+                counts = held.value[first : first + tree.leaves]
+                for at in range(0, len(x), 100):
+                    # One vector more than wanted, as the query may meet itself.
+                    met = [tree.order(q, tree.visits, counts, k + 1) for q in x[at : at + 100]]
+                    rows = alike.take(pa.array(np.repeat(np.arange(len(met)), [len(m) for m in met]) + at))
+                    yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(met) + first), *(c.take(rows) for c in batch.columns)], ["grp", "id", "vector"])
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import components, durable
-from ledgerline.llm.vectors import blocks, matrix, sample_matrix, unpack, usable
+from ledgerline.llm.vectors import blocks, by_length, sample_matrix, unpack, usable
 
 COSINE = 0.9
 TILE = 2048
@@ -57,31 +57,38 @@ def link_vectors(embeddings: DataFrame, least: float = COSINE) -> DataFrame:
     """``vec_id``, ``n_links``, ``component_id`` and ``kept`` for every row of ``embeddings(vec_id, embedding)``.
 
     Vectors that are null, empty, zero or hold null or non-finite components link with nothing,
-    as do those of other than the greatest length.  Equal vectors are compared once and count
+    and others only with those of their own length.  Equal vectors are compared once and count
     for all their rows.
     """
-    rows = embeddings.select("vec_id", F.col("embedding").alias("vector"), F.when(usable(F.col("embedding")), F.size("embedding")).alias("d"))
-    width = rows.agg(F.max("d")).first()[0]
-    rows = rows.withColumn("class", F.when(F.col("d") == F.lit(width), F.xxhash64(F.transform("vector", lambda x: x + F.lit(0.0)))))
+    rows = embeddings.select("vec_id", F.col("embedding").alias("vector"), usable(F.col("embedding")).alias("usable"))
+    rows = rows.withColumn("class", F.when(F.col("usable"), F.xxhash64(F.transform("vector", lambda x: x + F.lit(0.0)))))
     classes = durable(rows.where("class is not null").groupBy("class").agg(F.first("vector").alias("vector"), F.count("*").alias("copies"), F.min("vec_id").alias("first")))
-    if width is None:
+    spans, axes, tiles, pairings = [], {}, 0, 0
+    for length, count in sorted(classes.groupBy(F.size("vector")).count().collect()):
+        own = -(-count // TILE)
+        if own > 1:
+            sample = sample_matrix(classes.where(F.size("vector") == length), SAMPLE)
+            sample /= np.linalg.norm(sample, axis=1, keepdims=True)
+            axes[length] = np.linalg.eigh(sample.T @ sample)[1][:, ::-1].copy()
+        spans.append((length, tiles, own))
+        tiles, pairings = tiles + own, pairings + own * (own + 1) // 2
+    if not spans:
         return rows.select("vec_id", F.lit(0).cast("long").alias("n_links"), F.col("vec_id").alias("component_id"), F.lit(True).alias("kept"))
-    sample = sample_matrix(classes, SAMPLE)
-    sample /= np.linalg.norm(sample, axis=1, keepdims=True)
-    axes = np.linalg.eigh(sample.T @ sample)[1][:, ::-1].copy()
+    # Each length has tiles of its own, which are compared with each other only.
+    spans = F.broadcast(embeddings.sparkSession.createDataFrame(spans, "length int, first long, own long"))
 
     def turn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if len(batch):
-                x = matrix(batch.column(1))
-                x = (x / np.linalg.norm(x, axis=1, keepdims=True)) @ axes
-                x = np.column_stack([x, batch.column(2).to_numpy()])  # copies travel behind the vector
+            for length, alike, x in by_length(batch.column(1)):
+                x = x / np.linalg.norm(x, axis=1, keepdims=True)
+                x = x @ axes[length] if length in axes else x
+                x = np.column_stack([x, batch.column(2).take(alike).to_numpy()])  # copies travel behind the vector
                 lists = pa.ListArray.from_arrays(np.arange(len(x) + 1, dtype=np.int32) * x.shape[1], x.ravel())
-                yield pa.RecordBatch.from_arrays([batch.column(0), lists], ["id", "vector"])
+                yield pa.RecordBatch.from_arrays([batch.column(0).take(alike), lists], ["id", "vector"])
 
     turned = durable(classes.select("class", "vector", "copies").mapInArrow(turn, "id long, vector array<double>"))
-    tiles = -(-turned.count() // TILE)
-    packed = durable(blocks(turned.withColumn("grp", F.pmod("id", F.lit(tiles))), 2 * TILE, 1))
+    tiled = turned.join(spans, F.size("vector") - 1 == F.col("length")).withColumn("grp", F.col("first") + F.pmod("id", "own"))
+    packed = durable(blocks(tiled, 2 * TILE, 1))
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -104,10 +111,11 @@ def link_vectors(embeddings: DataFrame, least: float = COSINE) -> DataFrame:
                     yield pa.RecordBatch.from_arrays([*map(pa.array, columns)], names)
 
     names = ["id", "group", "links"]
-    left = packed.withColumn("other", F.explode(F.sequence("grp", F.lit(tiles - 1))))
+    left = packed.join(spans, (F.col("grp") >= F.col("first")) & (F.col("grp") < F.col("first") + F.col("own")))
+    left = left.select("grp", "ids", "vectors", F.explode(F.sequence("grp", F.col("first") + F.col("own") - 1)).alias("other"))
     right = packed.toDF("other", "ids_b", "vectors_b")
     pairs = left.join(right, "other").where((F.col("grp") < F.col("other")) | (F.col("ids") <= F.col("ids_b")))
-    pairs = pairs.select("ids", "vectors", "ids_b", "vectors_b").repartition(max(1, min(10_000, tiles * (tiles + 1) // 2)))
+    pairs = pairs.select("ids", "vectors", "ids_b", "vectors_b").repartition(max(1, min(10_000, pairings)))
     found = durable(pairs.mapInArrow(compare, "id long, `group` long, links long"))
     links = found.groupBy("id").agg(F.sum("links").alias("links"))
     groups = components(found.select("id", "group"), "id", "group")

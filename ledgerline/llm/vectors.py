@@ -23,6 +23,14 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
+def by_length(column: pa.Array) -> Iterator[tuple[int, pa.Array, np.ndarray]]:
+    """For each length among the vectors of a column: the length, its rows and their matrix."""
+    lengths = column.value_lengths().to_numpy(zero_copy_only=False)
+    for length in np.unique(lengths):
+        rows = pa.array(np.flatnonzero(lengths == length))
+        yield int(length), rows, matrix(column.take(rows))
+
+
 def sample_matrix(vectors: DataFrame, rows: int) -> np.ndarray:
     """At most ``rows`` different vectors, chosen by hash."""
     found = vectors.select("vector").distinct().orderBy(F.xxhash64("vector")).limit(rows).collect()
@@ -30,15 +38,20 @@ def sample_matrix(vectors: DataFrame, rows: int) -> np.ndarray:
 
 
 def blocks(vectors: DataFrame, size: int, spread: int = SPREAD) -> DataFrame:
-    """``grp, id, vector`` packed into rows of at most ``size`` vectors of one group: ``grp``, ``ids``, ``vectors``."""
+    """``grp, id, vector`` packed into rows of at most ``size`` vectors of one group: ``grp``, ``ids``, ``vectors``.
+
+    The vectors of a group have one length; groups may differ in it.
+    """
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            groups, ids, data = batch.column(0).to_numpy(), batch.column(1).to_numpy(), matrix(batch.column(2))
+            groups, ids, column = batch.column(0).to_numpy(), batch.column(1).to_numpy(), batch.column(2)
+            data = column.flatten().to_numpy(zero_copy_only=False).astype(np.float64)
+            at = np.concatenate([[0], np.cumsum(column.value_lengths().to_numpy(zero_copy_only=False), dtype=np.int64)])
             edges = [0, *(np.flatnonzero(groups[1:] != groups[:-1]) + 1), len(groups)]
             cuts = [(a, min(a + size, end)) for start, end in zip(edges, edges[1:]) for a in range(start, end, size)]
             if cuts:
-                packed = [[x[a:b].tobytes() for a, b in cuts] for x in (ids, data)]
+                packed = [ids[a:b].tobytes() for a, b in cuts], [data[at[a] : at[b]].tobytes() for a, b in cuts]
                 yield pa.RecordBatch.from_arrays([pa.array(groups[[a for a, _ in cuts]]), *(pa.array(x, pa.binary()) for x in packed)], ["grp", "ids", "vectors"])
 
     dealt = vectors.select(F.col("grp").cast("long"), F.col("id").cast("long"), "vector", F.pmod(F.xxhash64("id"), F.lit(spread)).alias("salt"))

@@ -17,6 +17,7 @@ from ledgerline.llm.ngram_join import jaccard_components
 from ledgerline.llm.repeats import cut_repeats, text_key
 from ledgerline.llm.tool_calls import link_tool_calls
 from ledgerline.llm.toxicity import ToxicityModel
+from ledgerline.llm.vector_links import link_vectors
 
 
 @pytest.fixture(scope="module")
@@ -118,6 +119,16 @@ def test_outliers_get_all_neighbours(spark):
     assert [i for i in range(len(rows)) if found.get(i) != 10] == []
 
 
+def test_vectors_of_each_length_are_compared(spark):
+    draw = np.random.default_rng(4)
+    rows = [(100 * n + i, (x * (1 + i)).tolist()) for n in (3, 5) for x in [draw.normal(size=n)] for i in range(12)] + [(900, [1.0] * 9), (901, None)]
+    embeddings = spark.createDataFrame(rows, "vec_id long, embedding array<float>")
+    links = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(embeddings).collect()}
+    assert links == {i: (11, i // 100 * 100) if i < 900 else (0, i) for i, _ in rows}
+    found = Counter((r.query_id, r.vec_id // 100) for r in nearest(embeddings, embeddings).collect())
+    assert found == {(i, i // 100): 10 for i, _ in rows if i < 900}
+
+
 def test_toxicity_learns_marked_words():
     # Invented texts: made-up words, of which two stand for insults.
     draw = random.Random(2)
