@@ -123,11 +123,18 @@ def _dealt(words: np.ndarray, pairs: np.ndarray, frequent: np.ndarray, shards: i
     for k in np.flatnonzero(np.diff(edges)):
         chosen = order[edges[k] : edges[k + 1]]
         own, sizes = np.unique(word[chosen], return_counts=True)
-        yield int(k), chosen, [words[own].tobytes(), sizes.astype("<u4").tobytes(), before[chosen].astype("<u4").tobytes()]
+        yield int(k), chosen, [words[own].tobytes(), _small(sizes), before[chosen].astype("<u4").tobytes()]
 
 
-def _numbers(value: pa.Scalar, kind: str) -> np.ndarray:
-    return np.frombuffer(value.as_buffer(), kind)
+def _small(numbers: np.ndarray) -> bytes:
+    """Counts or row numbers in as few bytes each as the largest needs."""
+    return numbers.astype(np.min_scalar_type(numbers.max())).tobytes()
+
+
+def _numbers(value: pa.Scalar, kind: str = "", count: int = 0) -> np.ndarray:
+    """The numbers in ``value``; without a ``kind``, ``count`` of them as ``_small`` wrote them."""
+    data = value.as_buffer()
+    return np.frombuffer(data, kind or f"<u{data.size // count}")
 
 
 def fit_language_model(documents: DataFrame, tokens_per_file: int = TOKENS_PER_FILE) -> LanguageModel:
@@ -160,7 +167,7 @@ def fit_language_model(documents: DataFrame, tokens_per_file: int = TOKENS_PER_F
             for _, offsets, data in text_chunks(batch.column(0), CHUNK):
                 words, pair = _pairs(tokens(offsets, data)[0])
                 pair, n = np.unique(pair, return_counts=True)
-                rows = [(k, *columns, n[chosen].astype("<u4").tobytes()) for k, chosen, columns in _dealt(words, pair, frequent, shards)]
+                rows = [(k, *columns, _small(n[chosen])) for k, chosen, columns in _dealt(words, pair, frequent, shards)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["shard", "words", "sizes", "before", "uses"])
 
     folder = f"{shared_root(documents.sparkSession)}/language-model-{uuid.uuid4().hex[:12]}"
@@ -168,9 +175,10 @@ def fit_language_model(documents: DataFrame, tokens_per_file: int = TOKENS_PER_F
     def write(table: pa.Table) -> pa.Table:
         word, before, uses = [], [], []
         for w, sizes, b, n in zip(*(table.column(c) for c in ("words", "sizes", "before", "uses"))):
-            word.append(np.repeat(_numbers(w, "<u8"), _numbers(sizes, "<u4")))
-            before.append(_numbers(b, "<u4"))
-            uses.append(_numbers(n, "<u4"))
+            w, b = _numbers(w, "<u8"), _numbers(b, "<u4")
+            word.append(np.repeat(w, _numbers(sizes, count=len(w))))
+            before.append(b)
+            uses.append(_numbers(n, count=len(b)))
         word, before, uses = np.concatenate(word), np.concatenate(before), np.concatenate(uses)
         # Frequent words stand in every file, with their counts over all files.
         words = np.union1d(word, frequent)
@@ -194,7 +202,7 @@ def fit_language_model(documents: DataFrame, tokens_per_file: int = TOKENS_PER_F
         return pa.table({"shard": pa.array([k], pa.int64()), "path": [f"{folder}/{path}"]})
 
     dealt = texts.mapInArrow(pairs, "shard long, words binary, sizes binary, before binary, uses binary")
-    files = durable(dealt.groupBy("shard").applyInArrow(write, "shard long, path string"))
+    files = durable(dealt.repartition(shards, "shard").groupBy("shard").applyInArrow(write, "shard long, path string"))
     return LanguageModel(files, shards, int(total), int(types), unknown, frequent)
 
 
@@ -229,14 +237,14 @@ def score_texts(model: LanguageModel, documents: DataFrame) -> DataFrame:
                 words, pair = _pairs(token)
                 order = np.argsort(pair, kind="stable")
                 pair, uses = np.unique(pair, return_counts=True)
-                first, docs = np.cumsum(uses) - uses, doc[order].astype("<u4")
+                first, docs = np.cumsum(uses) - uses, doc[order]
                 # The documents' ids and numbers of tokens travel as a row of their own.
                 sizes = np.bincount(doc, minlength=len(offsets) - 1).astype("<u4").tobytes()
                 rows = [(chunk, chunk % shards, batch.column(0).slice(at, len(offsets) - 1).to_pylist(), None, sizes, None, None, None)]
                 for k, chosen, columns in _dealt(words, pair, frequent, shards):
                     n = uses[chosen]
                     every = np.repeat(first[chosen] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                    rows.append((chunk, k, None, *columns, n.astype("<u4").tobytes(), docs[every].tobytes()))
+                    rows.append((chunk, k, None, *columns, _small(n), _small(docs[every])))
                 kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 5]
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
                 chunk += 1
@@ -252,7 +260,9 @@ def score_texts(model: LanguageModel, documents: DataFrame) -> DataFrame:
                 if where.as_py() != path:
                     path = where.as_py()
                     trie = TrieFile(path) if path else None
-                words, sizes, before, uses, docs = (_numbers(x, k) for x, k in ((words, "<u8"), (sizes, "<u4"), (before, "<u4"), (uses, "<u4"), (docs, "<u4")))
+                words, before = _numbers(words, "<u8"), _numbers(before, "<u4")
+                sizes, uses = _numbers(sizes, count=len(words)), _numbers(uses, count=len(before))
+                docs = _numbers(docs, count=int(uses.sum()))
                 n, share, joint = np.zeros(len(words)), np.full(len(words), unknown), np.full(len(before), -1)
                 if trie:
                     at = trie.words.find(words)
@@ -266,7 +276,7 @@ def score_texts(model: LanguageModel, documents: DataFrame) -> DataFrame:
                 base = np.log10((n + 1) / (total + types + 1))
                 docs, of = np.unique(docs, return_inverse=True)
                 known, base, part = (np.bincount(of, np.repeat(x, uses)) for x in (n > 0, base, part))
-                rows.append((chunk.as_py(), None, docs.tobytes(), known.astype("<u4").tobytes(), base.tobytes(), part.astype("<f4").tobytes()))
+                rows.append((chunk.as_py(), None, docs.astype("<u4").tobytes(), known.astype("<u4").tobytes(), base.tobytes(), part.astype("<f4").tobytes()))
             kinds = [pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["chunk", "ids", "docs", "known", "base", "score"])
 
@@ -285,7 +295,7 @@ def score_texts(model: LanguageModel, documents: DataFrame) -> DataFrame:
         ask, "chunk long, shard long, ids array<long>, words binary, sizes binary, before binary, uses binary, docs binary"
     )
     # A merge join sorts by file, so a task opens each of its files once.
-    met = asked.join(model.files.hint("merge"), "shard", "left").drop("shard")
+    met = asked.repartition(shards, "shard").join(model.files.hint("merge"), "shard", "left").drop("shard")
     parts = met.mapInArrow(answer, "chunk long, ids array<long>, docs binary, known binary, base binary, score binary")
     return parts.groupBy("chunk").applyInArrow(add, "doc_id long, n_tokens long, n_known long, base_score double, score double")
 
