@@ -67,6 +67,16 @@ def envelope(message: Column, message_id: Column, topic_arn: str, timestamp: Col
     )
 
 
+def opened_envelopes(envelopes: DataFrame) -> DataFrame:
+    """Add ``event``, the JSON text that each ``envelope`` carries, and its ``transaction_id`` in text form.
+
+    Both are null where the envelope can't be opened or its event has no id.
+    """
+    message = F.from_json("envelope", "Message string")["Message"]
+    transaction_id = id_value(F.try_variant_get(F.try_parse_json("event"), "$", "map<string,variant>")).cast("string")
+    return envelopes.withColumn("event", message).withColumn("transaction_id", transaction_id)
+
+
 def message_id_for(*parts: Column) -> Column:
     """A stable UUID-shaped message id derived from identifying columns."""
     h = F.md5(F.concat_ws("\u0001", *[p.cast("string") for p in parts]))

@@ -14,7 +14,8 @@ from ledgerline.operators.pseudonymize import failed_required_field, pseudonymiz
 from ledgerline.operators.rules import load_rule_set, rule_set_validity
 from ledgerline.plans.config import hmac_key, rule_set, topic_arn
 from ledgerline.schemas import BRONZE_FIELD_NAMES, PARTITION_COLUMNS, TRANSACTION_FIELD_NAMES
-from ledgerline.sources import bronze, tables
+from ledgerline.sources import tables
+from ledgerline.sources.bronze import BronzeStore
 from ledgerline.sources.lake import Lake
 from ledgerline.sources.quarantine import QuarantineStore, quarantine_rows
 
@@ -37,7 +38,12 @@ def validate_events(spark: SparkSession, folder: str) -> DataFrame:
 
 def ingest_webhook_batch(spark: SparkSession, folder: str) -> DataFrame:
     """Accept request bodies, quarantine rejects, publish envelopes to the topic folder."""
-    lake = Lake.create(spark, "ingest_webhook_batch")
+    return publish_envelopes(Lake.create(spark, "ingest_webhook_batch"), folder)
+
+
+def publish_envelopes(lake: Lake, folder: str) -> DataFrame:
+    """Publish the accepted requests of ``folder`` as envelopes; return their events."""
+    spark = lake.spark
     validated = ingest.with_validation(_parsed_payloads(spark, folder))
     QuarantineStore(lake).append(
         quarantine_rows(validated.where(~F.col("accepted")), F.lit("validate"), "request_id", "reason", "body", "received_at")
@@ -47,6 +53,7 @@ def ingest_webhook_batch(spark: SparkSession, folder: str) -> DataFrame:
     topic = lake.landing("topic")
     accepted.select(
         "request_id",
+        "received_at",
         ingest.envelope(
             F.col("message"), ingest.message_id_for(F.lit(arn), F.col("request_id")), arn, F.col("received_at")
         ).alias("envelope"),
@@ -70,26 +77,24 @@ def transport_transform(spark: SparkSession, folder: str) -> DataFrame:
     return transport.transport_results(_transformed(spark, folder))
 
 
-def deliver_transport(spark: SparkSession, lake: Lake, records: DataFrame, rules, key) -> None:
+def deliver_transport(lake: Lake, records: DataFrame, rules, key, source: str | None = None) -> None:
     """Transform transport records and deliver them: Ok lines to bronze by
-    event day, everything else to quarantine with the original data."""
+    event day, everything else to quarantine with the original data.  Records
+    of a named ``source`` are delivered once, however often it is tried."""
     routed = record_routes(transport.transform(records, rules, key))
-    bronze.write_lines(routed.where(F.col("route") == "bronze"), lake.bronze, ["approximateArrivalTimestamp", "recordId"])
-    QuarantineStore(lake).append(
-        quarantine_rows(
-            routed.where(F.col("route") == "quarantine"),
-            "stage",
-            "recordId",
-            "route_reason",
-            "data",
-            F.timestamp_millis(F.col("approximateArrivalTimestamp")),
-        )
-    )
+    routed = routed.withColumn("transaction_id", ingest.id_value(F.col("msg")).cast("string")).persist()
+    try:
+        BronzeStore(lake).append(routed.where(F.col("route") == "bronze"), ["approximateArrivalTimestamp", "recordId"], "transaction_id", source)
+        arrived = F.timestamp_millis(F.col("approximateArrivalTimestamp"))
+        bad = quarantine_rows(routed.where(F.col("route") == "quarantine"), "stage", "recordId", "route_reason", "data", arrived)
+        QuarantineStore(lake).append(bad, source)
+    finally:
+        routed.unpersist()
 
 
-def bronze_day_summary(spark: SparkSession, root: str) -> DataFrame:
+def bronze_day_summary(lake: Lake) -> DataFrame:
     """Per bronze day folder: lines, and the sum of integer amountCents."""
-    lines = spark.read.schema("value string, year string, month string, day string").text(root)
+    lines = BronzeStore(lake).texts()
     amount = json_integer(F.try_element_at(F.try_variant_get(F.try_parse_json("value"), "$", "map<string,variant>"), F.lit("amountCents")))
     return lines.groupBy(*PARTITION_COLUMNS).agg(
         F.count(F.lit(1)).cast("bigint").alias("lines"), F.sum(amount).cast("bigint").alias("amount_cents")
@@ -98,13 +103,14 @@ def bronze_day_summary(spark: SparkSession, root: str) -> DataFrame:
 
 def bronze_from_transport(spark: SparkSession, folder: str) -> DataFrame:
     lake = Lake.create(spark, "bronze_from_transport")
-    deliver_transport(spark, lake, tables.transport_records(spark, folder), rule_set(spark, folder), hmac_key(spark))
-    return bronze_day_summary(spark, lake.bronze)
+    deliver_transport(lake, tables.transport_records(spark, folder), rule_set(spark, folder), hmac_key(spark))
+    return bronze_day_summary(lake)
 
 
-def accepted_json_bronze(spark: SparkSession, lake: Lake, validated: DataFrame, rules, key) -> None:
+def accepted_json_bronze(lake: Lake, validated: DataFrame, rules, key, source: str | None = None) -> None:
     """Pseudonymize accepted bodies as open JSON and write them to bronze by
-    the day of their occurredAt; quarantine rejects and undatable bodies."""
+    the day of their occurredAt; quarantine rejects and undatable bodies.
+    Bodies of a named ``source`` are written once, however often it is tried."""
     from ledgerline.functions.dates import event_day
 
     accepted = validated.where("accepted")
@@ -115,6 +121,7 @@ def accepted_json_bronze(spark: SparkSession, lake: Lake, validated: DataFrame,
         "request_id",
         "received_at",
         "body",
+        ingest.id_value(F.col("obj")).cast("string").alias("transaction_id"),
         failed.alias("failed_field"),
         parts["valid"].alias("valid"),
         parts["year"].alias("year"),
@@ -123,30 +130,22 @@ def accepted_json_bronze(spark: SparkSession, lake: Lake, validated: DataFrame,
         F.to_json(pseudonymize_object(F.col("obj"), rules, key)).alias("line"),
     )
     good = F.col("failed_field").isNull() & F.col("valid")
-    bronze.write_lines(rows.where(good), lake.bronze, ["received_at", "request_id"])
-    q = QuarantineStore(lake)
-    q.append(quarantine_rows(validated.where(~F.col("accepted")), F.lit("validate"), "request_id", "reason", "body", "received_at"))
+    BronzeStore(lake).append(rows.where(good), ["received_at", "request_id"], "transaction_id", source)
+    rejected = quarantine_rows(validated.where(~F.col("accepted")), F.lit("validate"), "request_id", "reason", "body", "received_at")
     reason = F.when(F.col("failed_field").isNotNull(), F.concat(F.lit("required field absent or null: "), F.col("failed_field"))).otherwise(
         F.lit("occurredAt does not start with a valid yyyy-MM-dd date")
     )
-    q.append(
-        quarantine_rows(
-            rows.where(~good),
-            F.when(F.col("failed_field").isNotNull(), F.lit("transform")).otherwise(F.lit("partition")),
-            "request_id",
-            reason,
-            "body",
-            "received_at",
-        )
-    )
+    stage = F.when(F.col("failed_field").isNotNull(), F.lit("transform")).otherwise(F.lit("partition"))
+    failed = quarantine_rows(rows.where(~good), stage, "request_id", reason, "body", "received_at")
+    QuarantineStore(lake).append(rejected.unionByName(failed), source)
 
 
 def bronze_scan(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze written from request bodies, read through the fixed schema."""
     lake = Lake.create(spark, "bronze_scan")
     validated = ingest.with_validation(_parsed_payloads(spark, folder))
-    accepted_json_bronze(spark, lake, validated, rule_set(spark, folder), hmac_key(spark))
-    return bronze.scan(spark, lake.bronze)
+    accepted_json_bronze(lake, validated, rule_set(spark, folder), hmac_key(spark))
+    return BronzeStore(lake).read()
 
 
 # Field rules.

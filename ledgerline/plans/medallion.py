@@ -5,7 +5,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import partition_date
@@ -18,11 +18,13 @@ from ledgerline.operators.deliveries import (
     silver_candidates,
     with_event_day,
 )
+from ledgerline.operators.ingest import transaction_json
 from ledgerline.operators.notifications import changed_days, notification_keys
 from ledgerline.operators.rules import RuleSet
 from ledgerline.plans.config import hmac_key, rule_set
 from ledgerline.schemas import BRONZE_FIELD_NAMES, PARTITION_COLUMNS, SILVER_SCHEMA
-from ledgerline.sources import bronze, tables
+from ledgerline.sources import tables
+from ledgerline.sources.bronze import BronzeStore
 from ledgerline.sources.gold_store import GoldStore
 from ledgerline.sources.lake import Lake
 from ledgerline.sources.quarantine import QuarantineStore, quarantine_rows
@@ -47,7 +49,11 @@ class Pipeline:
 
     @property
     def silver(self) -> SilverStore:
-        return SilverStore(self.lake).ensure()
+        return SilverStore(self.lake)
+
+    @property
+    def bronze(self) -> BronzeStore:
+        return BronzeStore(self.lake)
 
     @property
     def gold(self) -> GoldStore:
@@ -63,24 +69,22 @@ class Pipeline:
     def candidates(self, deliveries: DataFrame | None = None) -> DataFrame:
         return silver_candidates(self.deliveries() if deliveries is None else deliveries, self.rules, self.key)
 
-    def ingest_bronze(self, deliveries: DataFrame | None = None, batch_id: str = "batch") -> None:
-        """Gate, pseudonymize and date deliveries; append bronze lines and
-        quarantine the rest."""
-        rows = delivery_routes(self.deliveries() if deliveries is None else deliveries, self.rules, self.key)
-        rows = rows.persist(StorageLevel.MEMORY_AND_DISK)
+    def ingest_bronze(self, deliveries: DataFrame | None = None, source: str | None = None, keep_rejected: bool = False) -> None:
+        """Gate, pseudonymize and date deliveries; append bronze lines and quarantine the rest.
+
+        A batch that is named by its ``source`` is appended once, however often it is tried.
+        Deliveries without a usable id are left out, or quarantined too with ``keep_rejected``.
+        """
+        deliveries = self.deliveries() if deliveries is None else deliveries
+        rows = delivery_routes(deliveries, self.rules, self.key).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            good = rows.where(F.col("route") == "bronze")
-            # Bronze lines carry no arrival column.  The k-th delivery of each
-            # id goes out in the k-th write, so file order alone tells which
-            # version of an id arrived first, even across day folders.
-            wave = F.row_number().over(Window.partitionBy("transactionId").orderBy(*ARRIVAL_ORDER))
-            good = good.withColumn("_wave", wave).persist(StorageLevel.MEMORY_AND_DISK)
-            waves = good.agg(F.max("_wave").alias("n")).first().n or 0
-            for k in range(1, waves + 1):
-                bronze.write_lines(good.where(F.col("_wave") == k), self.lake.bronze, ARRIVAL_ORDER, "transactionId")
-            good.unpersist()
-            bad = rows.where(F.col("route") == "quarantine")
-            self.quarantine.append(quarantine_rows(bad, "stage", "delivery_id", "reason", "data", "received_at"))
+            self.bronze.append(rows.where(F.col("route") == "bronze"), ARRIVAL_ORDER, "transactionId", source)
+            bad = quarantine_rows(rows.where(F.col("route") == "quarantine"), "stage", "delivery_id", "reason", "data", "received_at")
+            if keep_rejected:
+                lost = deliveries.where(~F.coalesce(has_usable_id(), F.lit(False)))
+                reason = F.lit("transactionId absent, null or empty")
+                bad = bad.unionByName(quarantine_rows(lost, F.lit("validate"), "delivery_id", reason, transaction_json(lost), "received_at"))
+            self.quarantine.append(bad, source)
         finally:
             rows.unpersist()
 
@@ -112,11 +116,11 @@ def _silver_columns(df: DataFrame) -> DataFrame:
 
 def silver_merge(spark: SparkSession, folder: str) -> DataFrame:
     """Bronze ingest, bronze partition registration, then the insert-only
-    silver merge of the same batch (earliest arrival per id)."""
+    silver merge that reads bronze (earliest arrival per id)."""
     p = Pipeline.open(spark, folder, "silver_merge")
     p.ingest_bronze()
-    bronze.register_table(p.lake)
-    p.merge()
+    p.bronze.register(p.lake)
+    merge_from_bronze(p, p.bronze.read_in_order())
     return _silver_columns(p.silver.read())
 
 
@@ -209,16 +213,16 @@ def gold_refresh(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
-def _split(p: Pipeline, cutoff: str) -> tuple[DataFrame, DataFrame]:
-    d = p.deliveries()
-    c = F.lit(cutoff).cast("timestamp")
-    return d.where(F.col("received_at") < c), d.where(F.col("received_at") >= c)
+def split_arrivals(deliveries: DataFrame, cutoff: str) -> tuple[DataFrame, DataFrame]:
+    """Deliveries that arrived before an instant, and the rest."""
+    early = F.col("received_at") < F.lit(cutoff).cast("timestamp")
+    return deliveries.where(early), deliveries.where(~early)
 
 
 def gold_refresh_days(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Build to a cutoff, merge the later batch, refresh only its event days."""
     p = Pipeline.open(spark, folder, "gold_refresh_days")
-    before, after = _split(p, cutoff)
+    before, after = split_arrivals(p.deliveries(), cutoff)
     p.merge(before)
     p.refresh_gold()
     p.merge(after)
@@ -229,10 +233,10 @@ def gold_refresh_days(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CU
 def late_data_correction(spark: SparkSession, folder: str, cutoff: str = DEFAULT_CUTOFF) -> DataFrame:
     """Daily account gold before and after a batch carrying late events."""
     p = Pipeline.open(spark, folder, "late_data_correction")
-    before, after = _split(p, cutoff)
+    before, after = split_arrivals(p.deliveries(), cutoff)
     p.merge(before)
     p.refresh_gold()
-    old = spark.table(p.lake.view_source(gold.SPEND))
+    old = p.gold.read(gold.SPEND)  # stays as it is through later refreshes
     p.merge(after)
     p.refresh_gold()
     new = p.gold.read(gold.SPEND)
@@ -261,7 +265,7 @@ def crash_recovery_rerun(spark: SparkSession, folder: str, cutoff: str = DEFAULT
     in full: the second merge inserts nothing, and gold is repaired from the
     batch's event days."""
     p = Pipeline.open(spark, folder, "crash_recovery_rerun")
-    before, after = _split(p, cutoff)
+    before, after = split_arrivals(p.deliveries(), cutoff)
     p.merge(before)
     p.refresh_gold()
     p.merge(after)  # the job stops here, before the gold refresh
@@ -320,13 +324,13 @@ def export_dashboard_csv(spark: SparkSession, folder: str) -> DataFrame:
 def bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
     p = Pipeline.open(spark, folder, "bronze_ingest")
     p.ingest_bronze()
-    return bronze.scan(spark, p.lake.bronze)
+    return p.bronze.read()
 
 
 def bronze_write(spark: SparkSession, folder: str) -> DataFrame:
     p = Pipeline.open(spark, folder, "bronze_write")
     p.ingest_bronze()
-    return bronze.folder_summary(spark, p.lake.bronze).select(
+    return p.bronze.folder_summary().select(
         *PARTITION_COLUMNS, F.col("lines").cast("bigint"), F.col("files").cast("bigint")
     )
 
@@ -335,16 +339,16 @@ def register_partition(spark: SparkSession, folder: str) -> DataFrame:
     """Register every bronze day folder in the catalog, twice; list the partitions."""
     p = Pipeline.open(spark, folder, "register_partition")
     p.ingest_bronze()
-    bronze.register_table(p.lake)
-    bronze.register_table(p.lake)
-    return bronze.catalog_partitions(p.lake)
+    p.bronze.register(p.lake)
+    p.bronze.register(p.lake)
+    return p.bronze.catalog_days()
 
 
 def bronze_partition_filter(spark: SparkSession, folder: str, day: str = "2025-06-15") -> DataFrame:
     p = Pipeline.open(spark, folder, "bronze_partition_filter")
     p.ingest_bronze()
     y, m, d = day.split("-")
-    return bronze.scan_day(spark, p.lake.bronze, y, m, d)
+    return p.bronze.read_day(y, m, d)
 
 
 def quarantine_write(spark: SparkSession, folder: str) -> DataFrame:
@@ -362,7 +366,7 @@ def bronze_silver_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     p = Pipeline.open(spark, folder, "bronze_silver_reconciliation")
     p.ingest_bronze()
     p.merge()
-    lines = bronze.scan(spark, p.lake.bronze)
+    lines = p.bronze.read()
     day = partition_date(F.col("year"), F.col("month"), F.col("day"))
     b = lines.groupBy(day.alias("day")).agg(
         F.count(F.lit(1)).alias("bronze_lines"), F.count_distinct("transactionId").alias("bronze_ids")
@@ -395,11 +399,12 @@ def notification_driven_merge(spark: SparkSession, folder: str) -> DataFrame:
     )
     days = changed_days(keys).select(*PARTITION_COLUMNS).distinct()
     # There are no more announced days than days in the calendar, so their names fit the plan.
-    lines = bronze.scan_in_order(spark, p.lake.bronze, [tuple(r) for r in days.collect()])
+    named = [tuple(r) for r in days.collect()]
+    lines = p.bronze.read_in_order(named)
     # Days merge in ascending order: an id seen on an earlier day wins.
     order = F.struct(*[F.col(c) for c in PARTITION_COLUMNS], F.col("line_order"))
     lines = lines.withColumn("line_order", order)
-    bronze.register_days(p.lake, [tuple(r) for r in lines.select(*PARTITION_COLUMNS).distinct().collect()])
+    p.bronze.register(p.lake, ["-".join(d) for d in named])
     merge_from_bronze(p, lines)
     p.refresh_gold()
     day = partition_date(F.col("year"), F.col("month"), F.col("day"))

@@ -185,3 +185,39 @@ b AS (SELECT CAST(substr(occurredAt, 1, 10) AS DATE) AS day, count(*) AS bronze_
              count(DISTINCT transactionId) AS bronze_ids FROM lines GROUP BY 1),
 s AS (SELECT day_date AS day, count(*) AS silver_rows FROM silver GROUP BY 1)
 SELECT day, bronze_lines, bronze_ids, coalesce(silver_rows, 0) AS silver_rows FROM b LEFT JOIN s USING (day)"""
+
+
+TRANSACTION_HISTORY_SQL = """
+WITH once AS (
+  SELECT DISTINCT transactionId AS id, received_at, delivery_id, status, amountCents, occurredAt, settledAt
+  FROM bank_events WHERE transactionId <> ''
+), compared AS (
+  SELECT *, row_number() OVER w = 1
+    OR status IS DISTINCT FROM lag(status) OVER w OR amountCents IS DISTINCT FROM lag(amountCents) OVER w
+    OR occurredAt IS DISTINCT FROM lag(occurredAt) OVER w OR settledAt IS DISTINCT FROM lag(settledAt) OVER w AS starts
+  FROM once WINDOW w AS (PARTITION BY id ORDER BY received_at, delivery_id)
+)
+SELECT id AS transactionId, row_number() OVER w AS version, received_at AS valid_from, lead(received_at) OVER w AS valid_to,
+  status, amountCents, occurredAt, settledAt
+FROM compared WHERE starts WINDOW w AS (PARTITION BY id ORDER BY received_at, delivery_id)
+"""
+
+SETTLEMENT_BACKLOG_SQL = """
+WITH latest AS (
+  SELECT * FROM bank_events WHERE transactionId <> ''
+  QUALIFY row_number() OVER (PARTITION BY transactionId ORDER BY received_at DESC, delivery_id DESC) = 1
+), dated AS (
+  SELECT currency, coalesce(amountCents, 0) AS cents,
+    CASE WHEN regexp_matches(occurredAt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(occurredAt[1:10] AS DATE) END AS occurred,
+    CASE WHEN regexp_matches(settledAt, '^[0-9]{4}-[0-9]{2}-[0-9]{2}') THEN try_cast(settledAt[1:10] AS DATE) END AS settled
+  FROM latest
+), steps AS (
+  SELECT currency, occurred AS day, 1 AS o, 0 AS s, cents FROM dated WHERE occurred IS NOT NULL
+  UNION ALL
+  SELECT currency, greatest(occurred, settled), 0, 1, -cents FROM dated WHERE occurred IS NOT NULL AND settled IS NOT NULL
+), days AS (
+  SELECT currency, day, sum(o) AS occurred_count, sum(s) AS settled_count, sum(cents) AS cents FROM steps GROUP BY ALL
+)
+SELECT currency, day, occurred_count, settled_count, sum(occurred_count - settled_count) OVER w AS open_count, sum(cents) OVER w AS open_cents
+FROM days WINDOW w AS (PARTITION BY currency ORDER BY day)
+"""

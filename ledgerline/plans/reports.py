@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ledgerline.functions.dates import event_day, partition_date, utc_date
 from ledgerline.operators.alerts import consecutive_breaches, period_averages
 from ledgerline.operators.deliveries import ARRIVAL_ORDER, earliest_per_key, has_usable_id
+from ledgerline.operators.history import transaction_versions
 from ledgerline.plans.medallion import Pipeline
 from ledgerline.sources import tables
 from ledgerline.sources.lake import Lake
@@ -117,3 +118,30 @@ def approx_top_counterparties(spark: SparkSession, folder: str, k: int = 20) ->
 
 def idle_alert(spark: SparkSession, folder: str) -> DataFrame:
     return consecutive_breaches(period_averages(tables.cpu_samples(spark, folder)))
+
+
+def transaction_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each delivered transaction with its period of validity."""
+    return transaction_versions(tables.deliveries(spark, folder).where(has_usable_id()))
+
+
+def settlement_backlog(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions and money still unsettled at the end of each day, per currency, from the latest versions.
+
+    Only days on which something occurred or settled have a row, so the running totals go over
+    at most as many rows per currency as the calendar has days.
+    """
+    store = RawStore(Lake.create(spark, "settlement_backlog"))
+    store.upsert(tables.deliveries(spark, folder).where(has_usable_id()))
+    occurred, settled = (event_day(F.col(c))["day_date"] for c in ("occurredAt", "settledAt"))
+    rows = store.read().select("currency", F.coalesce("amountCents", F.lit(0)).alias("cents"), occurred.alias("day"), settled.alias("settled"))
+    rows = rows.where("day is not null").withColumn("settled", F.when(F.col("settled").isNotNull(), F.greatest("day", "settled")))
+    events = F.array(F.struct("day", F.lit(1).alias("opened"), "cents"), F.struct(F.col("settled").alias("day"), F.lit(-1).alias("opened"), (-F.col("cents")).alias("cents")))
+    days = rows.select("currency", F.explode(events).alias("e")).where("e.day is not null").groupBy("currency", "e.day").agg(
+        F.count_if(F.col("e.opened") == 1).alias("occurred_count"),
+        F.count_if(F.col("e.opened") == -1).alias("settled_count"),
+        F.sum("e.cents").alias("cents"),
+    )
+    sofar = Window.partitionBy("currency").orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
+    open_count = F.sum(F.col("occurred_count") - F.col("settled_count")).over(sofar)
+    return days.select("currency", "day", "occurred_count", "settled_count", open_count.alias("open_count"), F.sum("cents").over(sofar).alias("open_cents"))

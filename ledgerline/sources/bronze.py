@@ -1,104 +1,104 @@
 """Bronze: append-only NDJSON under ``year=YYYY/month=MM/day=DD/``.
 
-Lines are appended beside earlier files and never rewritten; bronze does
-not deduplicate.  It is read through a fixed 16-column schema with string
-partition columns, so ``month=03`` stays ``"03"``; unknown keys are ignored,
-missing keys and mistyped values read as null.
+Lines are appended beside earlier files and never rewritten; bronze does not deduplicate.  It is
+read through a fixed 16-column schema with string partition columns, so ``month=03`` stays
+``"03"``; unknown keys are ignored, missing keys and mistyped values read as null.
+
+Batch jobs and streams append through one log.  An append is visible once it is committed, and
+one that is named by its source is committed once, however often it is tried.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from ledgerline.schemas import BRONZE_SCHEMA, PARTITION_COLUMNS
 from ledgerline.sources.lake import Lake
+from ledgerline.sources.versions import VersionedTable, VersionLog
 
 BRONZE_TABLE = "bronze_transactions"
-
-# A hot day is split by the rebalance into files of at most this many lines.
-MAX_LINES_PER_FILE = 1_000_000
-
-
-def write_lines(lines: DataFrame, root: str, order: list[str] | None = None, cluster: str | None = None) -> None:
-    """Append ``line`` values under their day folders.
-
-    The rebalance on (day, ``cluster``) spreads a hot day over several tasks
-    while keeping every row of one transaction id and day in one file, and
-    rows are sorted by ``order`` within each file, so arrival order survives
-    in bronze without an arrival column (see ``scan_in_order``).
-    """
-    extra = [cluster] if cluster else []
-    out = lines.select(F.col("line").alias("value"), *PARTITION_COLUMNS, *extra, *(order or [])).hint(
-        "rebalance", *PARTITION_COLUMNS, *extra
-    )
-    out = out.sortWithinPartitions(*PARTITION_COLUMNS, *(order or []))
-    out.select("value", *PARTITION_COLUMNS).write.mode("append").option(
-        "maxRecordsPerFile", MAX_LINES_PER_FILE
-    ).partitionBy(*PARTITION_COLUMNS).text(root)
-
-
-def scan(spark, root: str) -> DataFrame:
-    """Bronze lines through the fixed schema, partition columns as strings."""
-    return spark.read.schema(BRONZE_SCHEMA).json(root)
-
-
-def scan_in_order(spark, root: str, days: list[tuple[str, str, str]] | None = None) -> DataFrame:
-    """Bronze lines with ``line_order``: files in the order they were
-    written, then lines in file order.
-
-    With ``days`` (year, month and day as in the folder names) only those days' folders are read.
-    """
-    lines = scan(spark, root)
-    if days is not None:
-        lines = lines.where(F.concat_ws("-", *PARTITION_COLUMNS).isin(["-".join(d) for d in days]))
-    lines = lines.select(
-        "*",
-        F.col("_metadata.file_modification_time").alias("_file_time"),
-        F.col("_metadata.file_path").alias("_file_path"),
-        F.col("_metadata.file_block_start").alias("_block"),
-        F.monotonically_increasing_id().alias("_pos"),
-    )
-    return lines.withColumn(
-        "line_order", F.struct("_file_time", "_file_path", "_block", "_pos")
-    ).drop("_file_time", "_file_path", "_block", "_pos")
-
-
-def scan_day(spark, root: str, year: str, month: str, day: str) -> DataFrame:
-    """Lines of one event day; only that day's folder is read."""
-    return scan(spark, root).where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
-
-
-def register_table(lake: Lake) -> str:
-    """Create the bronze catalog table over the bronze root and register
-    every day folder as a partition; repeating it is a no-op."""
-    name = lake.create_table(BRONZE_TABLE, BRONZE_SCHEMA, lake.bronze, fmt="json", partitioned_by=PARTITION_COLUMNS)
-    lake.recover_partitions(BRONZE_TABLE)
-    return name
-
-
-def register_days(lake: Lake, days: list[tuple[str, str, str]]) -> None:
-    """Register named day partitions; days already registered are skipped."""
-    lake.create_table(BRONZE_TABLE, BRONZE_SCHEMA, lake.bronze, fmt="json", partitioned_by=PARTITION_COLUMNS)
-    for y, m, d in days:
-        lake.spark.sql(
-            f"ALTER TABLE {lake.table(BRONZE_TABLE)} ADD IF NOT EXISTS PARTITION (year='{y}', month='{m}', day='{d}')"
-        )
-
-
-def catalog_partitions(lake: Lake) -> DataFrame:
-    """Partitions the catalog lists for the bronze table, as strings."""
-    parts = lake.spark.sql(f"SHOW PARTITIONS {lake.table(BRONZE_TABLE)}")
-    return parts.select(
-        F.regexp_extract("partition", r"year=([^/]*)", 1).alias("year"),
-        F.regexp_extract("partition", r"month=([^/]*)", 1).alias("month"),
-        F.regexp_extract("partition", r"day=([^/]*)", 1).alias("day"),
-    )
-
-
-def folder_summary(spark, root: str) -> DataFrame:
-    """Per day folder: lines and number of files."""
-    raw = spark.read.schema("value string, year string, month string, day string").text(root)
-    return raw.select(*PARTITION_COLUMNS, F.col("_metadata.file_path").alias("file")).groupBy(*PARTITION_COLUMNS).agg(
-        F.count(F.lit(1)).alias("lines"), F.count_distinct("file").alias("files")
-    )
+FOLDERS = [*PARTITION_COLUMNS, "entry"]
+#: Ends the names of folders that hold an append's later lines of a key.
+LATER = "-later"
+
+
+class BronzeStore(VersionedTable):
+    def __init__(self, lake: Lake):
+        log = VersionLog(lake.spark, lake.bronze_log)
+        super().__init__(log, BRONZE_TABLE, lake.bronze, BRONZE_SCHEMA, PARTITION_COLUMNS, "json")
+        self.lake = lake
+
+    def part(self) -> Column:
+        """An append is seen in all its days or in none."""
+        return F.lit("all")
+
+    def append(self, lines: DataFrame, order: list[str], key: str, source: str | None = None) -> bool:
+        """Append ``line`` values to their day folders; False if ``source`` was appended before."""
+        if source is not None and self.log.holds(source):
+            return False
+        self.commit(self.write_lines(lines, order, key), source)
+        return True
+
+    def write_lines(self, lines: DataFrame, order: list[str], key: str) -> str:
+        """The first half of an append: its files, which no reader sees yet.
+
+        Bronze has no arrival column, so its files keep the order of arrival.  Tasks take
+        consecutive ranges of ``order`` and number their files, which orders the lines of a day.
+        Each ``key``'s first line goes to a folder that sorts before that of its later lines, so
+        the first is known even if the others have another day.
+        """
+        entry = self.log.new_entry()
+        first = lines.groupBy(key).agg(F.min(F.struct(*order)).alias("first")).select(key, "first.*", F.lit("").alias("place"))
+        # Joined on the whole order, the lines of a busy key are spread over all tasks.
+        lines = lines.join(first, [key, *order], "left")
+        folder = F.concat(F.lit(entry), F.coalesce("place", F.lit(LATER))).alias("entry")
+        lines = lines.select(F.col("line").alias("value"), *PARTITION_COLUMNS, folder, *order)
+        lines = lines.repartitionByRange(*order).sortWithinPartitions(*FOLDERS, *order).drop(*order)
+        lines.write.mode("append").partitionBy(*FOLDERS).text(self.root)
+        return entry
+
+    def commit(self, entry: str, source: str | None = None) -> None:
+        """The second half: readers see all lines of the append from now on."""
+        self.log.commit(entry, {self.name: ["all"]}, source)
+
+    def live(self) -> list[tuple[str, str]]:
+        return [("all", entry + place) for _, entry in self.log.live(self.name) for place in ("", LATER)]
+
+    def read_in_order(self, days: list[tuple[str, str, str]] | None = None, entries: list[str] | None = None) -> DataFrame:
+        """Lines with ``line_order``, the order of their arrival.
+
+        Only the named days (year, month and day as in the folder names) or appends are read.
+        """
+        lines = self.scan([x for x in self.live() if entries is None or x[1].removesuffix(LATER) in set(entries)])
+        if days is not None:
+            lines = lines.where(F.concat_ws("-", *PARTITION_COLUMNS).isin(["-".join(d) for d in days]))
+        place = F.struct("entry", "file.file_name", "file.file_block_start", F.monotonically_increasing_id().alias("line"))
+        return lines.select(*self.schema.names, place.alias("line_order"))
+
+    def appended(self) -> DataFrame:
+        """Lines with ``append_no``, counted from 1, and ``source`` of the append that brought them."""
+        log = self.log.read().where(F.col("table") == self.name).select("entry", "source").distinct().orderBy("entry").collect()
+        appends = self.spark.createDataFrame([(n, *r) for n, r in enumerate(log, 1)], "append_no int, entry string, source string")
+        lines = self.scan(self.live()).withColumn("entry", F.regexp_replace("entry", f"{LATER}$", ""))
+        return lines.join(appends, "entry").select("append_no", "source", *self.schema.names)
+
+    def texts(self) -> DataFrame:
+        """The lines as stored: ``value`` and the day's ``year``, ``month`` and ``day``."""
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in ["value", *PARTITION_COLUMNS]])
+        return VersionedTable(self.log, self.name, self.root, schema, [], "text").scan(self.live()).select(*schema.names)
+
+    def read_day(self, year: str, month: str, day: str) -> DataFrame:
+        """Lines of one event day; only that day's folder is read."""
+        return self.read().where((F.col("year") == year) & (F.col("month") == month) & (F.col("day") == day))
+
+    def folder_summary(self) -> DataFrame:
+        """Lines and number of files of each day folder."""
+        lines = self.scan(self.live()).select(*PARTITION_COLUMNS, F.col("file.file_path").alias("file"))
+        return lines.groupBy(*PARTITION_COLUMNS).agg(F.count("*").alias("lines"), F.count_distinct("file").alias("files"))
+
+    def catalog_days(self) -> DataFrame:
+        """Days whose folders the catalog lists."""
+        found = self.lake.spark.sql(f"SHOW PARTITIONS {self.lake.table(BRONZE_TABLE)}")
+        return found.select(*(F.regexp_extract("partition", f"{c}=([^/]*)", 1).alias(c) for c in PARTITION_COLUMNS)).distinct()

@@ -1,17 +1,13 @@
 """Publishing the gold tables.
 
-A full refresh computes all three tables from silver, writes each as a new
-version table, and only then switches each table's view to its new version:
-readers see the old or the new table, never an empty or partial one.  A day
-refresh recomputes only the event days a batch touched and overwrites those
-day partitions in place (dynamic partition overwrite); each partition is
-replaced on its own, so during that write a reader may see some touched
-days old and others new.
+A refresh computes all three tables, for all event days or for those a batch touched, writes
+them beside the current ones and then switches the three tables at once.  Readers see every
+day of every table as it was before the refresh or as it is after it; a refresh that fails
+before the switch leaves the old days in place.
 """
 
 from __future__ import annotations
 
-import uuid
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import StorageLevel
@@ -21,6 +17,7 @@ from pyspark.sql import functions as F
 from ledgerline import schemas
 from ledgerline.operators import gold
 from ledgerline.sources.lake import Lake
+from ledgerline.sources.versions import VersionedTable, VersionLog
 
 GOLD_SCHEMAS = {
     gold.SPEND: schemas.GOLD_SPEND_SCHEMA,
@@ -28,85 +25,47 @@ GOLD_SCHEMAS = {
     gold.NET_FLOW: schemas.GOLD_NET_FLOW_SCHEMA,
 }
 
-# Touched-day lists at most this long are broadcast, so the semi-join prunes
-# silver's day partitions at run time.
-BROADCAST_DAYS_LIMIT = 100_000
-
 
 class GoldStore:
     def __init__(self, lake: Lake):
-        self.lake = lake
-        self.spark = lake.spark
-
-    def _columns(self, table: str) -> list[str]:
-        return [f.name for f in GOLD_SCHEMAS[table].fields]
+        self.lake, self.spark = lake, lake.spark
+        self.log = VersionLog(lake.spark, lake.gold("log"))
+        self.tables = {t: VersionedTable(self.log, t, lake.gold(t), schema, ["day"]) for t, schema in GOLD_SCHEMAS.items()}
 
-    def _write_version(self, table: str, frame: DataFrame) -> str:
-        version = uuid.uuid4().hex[:12]
-        location = f"{self.lake.gold(table)}/v={version}"
-        frame.select(*self._columns(table)).hint("rebalance", "day").write.mode("errorifexists").partitionBy(
-            "day"
-        ).parquet(location)
-        name = f"{table}__v{version}"
-        self.lake.create_table(name, GOLD_SCHEMAS[table], location, partitioned_by=["day"])
-        self.lake.recover_partitions(name)
-        return self.lake.table(name)
+    def read(self, table: str) -> DataFrame:
+        return self.tables[table].read()
 
     def refresh_all(self, silver: DataFrame) -> None:
         """Rebuild all three tables from the whole of ``silver``, then publish."""
-        base = gold.daily_base(silver).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            base.count()
-            frames = gold.gold_frames(base)
-            # The three rollups are independent jobs over the cached base;
-            # submitting them together lets the scheduler run them side by side.
-            with ThreadPoolExecutor(max_workers=len(gold.GOLD_TABLES)) as pool:
-                futures = {t: pool.submit(self._write_version, t, frames[t]) for t in gold.GOLD_TABLES}
-                written = {t: f.result() for t, f in futures.items()}
-        finally:
-            base.unpersist()
-        for table, source in written.items():
-            self.lake.publish_view(table, source, self._columns(table))
-
-    def is_published(self) -> bool:
-        return all(self.lake.view_source(t) for t in gold.GOLD_TABLES)
+        self.switch(*self.prepare(silver, None))
 
     def refresh_days(self, silver: DataFrame, days: DataFrame) -> None:
         """Recompute the gold rows of the event days in ``days`` (year, month, day strings)."""
-        if not self.is_published():
+        if self.log.read().isEmpty():
             self.refresh_all(silver)
             return
-        days = days.select("year", "month", "day").distinct()
-        n = days.count()
-        if n == 0:
-            return
-        picked = F.broadcast(days) if n <= BROADCAST_DAYS_LIMIT else days
-        touched = silver.join(picked, ["year", "month", "day"], "left_semi")
-        base = gold.daily_base(touched).persist(StorageLevel.MEMORY_AND_DISK)
+        # No more rows than the calendar has days.
+        self.switch(*self.prepare(silver, [tuple(r) for r in days.select("year", "month", "day").distinct().collect()]))
+
+    def prepare(self, silver: DataFrame, days: list[tuple[str, str, str]] | None) -> tuple[str, set[str]]:
+        """Write the new rows of some days, or of all, where readers don't see them; return what ``switch`` needs."""
+        entry = self.log.new_entry()
+        if days is not None:
+            silver = silver.where(F.concat_ws("-", "year", "month", "day").isin(["-".join(d) for d in days]))
+        base = gold.daily_base(silver).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            base.count()
+            touched = {str(r.day) for r in base.select("day").distinct().collect()}
             frames = gold.gold_frames(base)
-
-            def overwrite(table: str) -> None:
-                source = self.lake.view_source(table)
-                location = self._location(source)
-                frames[table].select(*self._columns(table)).hint("rebalance", "day").write.mode(
-                    "overwrite"
-                ).option("partitionOverwriteMode", "dynamic").partitionBy("day").parquet(location)
-                self.spark.sql(f"ALTER TABLE {source} RECOVER PARTITIONS")
-                self.spark.sql(f"REFRESH TABLE {source}")
-
-            with ThreadPoolExecutor(max_workers=len(gold.GOLD_TABLES)) as pool:
-                for f in [pool.submit(overwrite, t) for t in gold.GOLD_TABLES]:
-                    f.result()
+            # Independent jobs over the cached base, so the scheduler can run them side by side.
+            with ThreadPoolExecutor(max_workers=len(frames)) as pool:
+                for job in [pool.submit(self.tables[t].write, f.hint("rebalance", "day"), entry) for t, f in frames.items()]:
+                    job.result()
         finally:
             base.unpersist()
+        gone = {part for t in self.tables for part, _ in self.log.live(t)} if days is None else {"-".join(d) for d in days}
+        return entry, touched | gone
 
-    def _location(self, qualified: str) -> str:
-        for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {qualified}").collect():
-            if row.col_name == "Location":
-                return row.data_type
-        raise RuntimeError(f"no location for {qualified}")
-
-    def read(self, table: str) -> DataFrame:
-        return self.lake.read_table(table)
+    def switch(self, entry: str, days: set[str]) -> None:
+        """Replace the days in all three tables, in one step."""
+        if days:
+            self.log.commit(entry, {t: days for t in self.tables}, replaces=True)

@@ -61,6 +61,10 @@ class Lake:
     def bronze(self) -> str:
         return f"{self.root}/bronze/events"
 
+    @property
+    def bronze_log(self) -> str:
+        return f"{self.root}/bronze/log"
+
     @property
     def quarantine(self) -> str:
         return f"{self.root}/quarantine"
@@ -85,9 +89,6 @@ class Lake:
     def landing(self, name: str) -> str:
         return f"{self.root}/landing/{name}"
 
-    def scratch(self, name: str) -> str:
-        return f"{self.root}/_scratch/{name}-{uuid.uuid4().hex[:8]}"
-
     def table(self, name: str) -> str:
         return f"{self.database}.{name}"
 

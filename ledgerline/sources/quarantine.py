@@ -1,24 +1,21 @@
 """Quarantine: records a stage could not process, kept apart from bronze.
 
-Each row holds the stage, the source record's id, a reason, the original
-content unchanged, and the arrival instant of the source record.  The table
-has its own root, so failed records (which still hold personal data) never
-sit among bronze files.  Retention writes a new version without the expired
-rows and switches the view to it; earlier versions are left for the storage
-lifecycle policy to remove.
+Each row holds the stage, the source record's id, a reason, the original content unchanged, and
+the arrival instant of the source record.  The table has its own root, so failed records (which
+still hold personal data) never sit among bronze files.  Retention writes the rows that remain
+and switches readers to them; files of earlier writes are left for the storage lifecycle policy
+to remove.
 """
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ledgerline.schemas import QUARANTINE_SCHEMA
 from ledgerline.sources.lake import Lake
+from ledgerline.sources.versions import VersionedTable, VersionLog
 
-QUARANTINE_VIEW = "quarantine"
 RETENTION_DAYS = 14
 
 
@@ -37,43 +34,30 @@ def quarantine_rows(df: DataFrame, stage, source_id, reason, data, arrived_at) -
 
 class QuarantineStore:
     def __init__(self, lake: Lake):
-        self.lake = lake
-        self.spark = lake.spark
-        self.path = f"{lake.quarantine}/v=base"
-
-    def _ensure(self) -> None:
-        if self.lake.view_source(QUARANTINE_VIEW) is None:
-            self.spark.createDataFrame([], QUARANTINE_SCHEMA).write.mode("append").parquet(self.path)
-            name = self.lake.create_table("quarantine__vbase", QUARANTINE_SCHEMA, self.path)
-            self.lake.publish_view(QUARANTINE_VIEW, name, [f.name for f in QUARANTINE_SCHEMA.fields])
-
-    def append(self, rows: DataFrame) -> None:
-        self._ensure()
-        location = self._current_location()
-        rows.select(*[f.name for f in QUARANTINE_SCHEMA.fields]).write.mode("append").parquet(location)
-        self.spark.sql(f"REFRESH TABLE {self.lake.view_source(QUARANTINE_VIEW)}")
-
-    def _current_location(self) -> str:
-        source = self.lake.view_source(QUARANTINE_VIEW)
-        for row in self.spark.sql(f"DESCRIBE TABLE EXTENDED {source}").collect():
-            if row.col_name == "Location":
-                return row.data_type
-        raise RuntimeError("quarantine table has no location")
+        log = VersionLog(lake.spark, f"{lake.quarantine}/log")
+        self.table = VersionedTable(log, "quarantine", f"{lake.quarantine}/rows", QUARANTINE_SCHEMA, [])
 
     def read(self) -> DataFrame:
-        self._ensure()
-        return self.lake.read_table(QUARANTINE_VIEW)
+        return self.table.read()
+
+    def append(self, rows: DataFrame, source: str | None = None) -> None:
+        """Add rows; those of a named ``source`` are added once, however often it is tried."""
+        if source is None or not self.table.log.holds(source):
+            self._write(rows, source)
 
     def expire(self, now: str, days: int = RETENTION_DAYS) -> None:
-        """Publish a new version without the rows that arrived more than ``days`` before ``now``.
+        """Leave out the rows that arrived more than ``days`` before ``now``.
 
         Newer rows stay, as do rows whose arrival is unknown.
         """
-        current = self.read()
         start = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
-        kept = current.where(F.col("arrived_at").isNull() | (F.col("arrived_at") >= start))
-        version = uuid.uuid4().hex[:12]
-        location = f"{self.lake.quarantine}/v={version}"
-        kept.write.mode("errorifexists").parquet(location)
-        name = self.lake.create_table(f"quarantine__v{version}", QUARANTINE_SCHEMA, location)
-        self.lake.publish_view(QUARANTINE_VIEW, name, [f.name for f in QUARANTINE_SCHEMA.fields])
+        self.replace(self.read().where(F.col("arrived_at").isNull() | (F.col("arrived_at") >= start)))
+
+    def replace(self, rows: DataFrame, source: str | None = None) -> None:
+        """Let ``rows`` take the place of all that readers see."""
+        self._write(rows, source, True)
+
+    def _write(self, rows: DataFrame, source: str | None, replaces: bool = False) -> None:
+        entry = self.table.log.new_entry()
+        self.table.write(rows.select(*QUARANTINE_SCHEMA.names), entry)
+        self.table.log.commit(entry, {"quarantine": ["all"]}, source, replaces)

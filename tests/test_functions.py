@@ -202,18 +202,17 @@ def test_pseudonymize_typed(spark):
     assert rows[1].customerId == VECTORS[2][2] and rows[1].failed_field == "occurredAt"
 
 
-def test_bronze_scan_schema_on_read(spark, tmp_path):
-    from ledgerline.sources import bronze
+def test_bronze_scan_schema_on_read(spark):
+    from ledgerline.sources.bronze import BronzeStore
+    from ledgerline.sources.lake import Lake
 
     # Made-up bronze lines for the test: a mistyped amount, a key in the wrong case, a number in a text field.
     lines = [
         ('{"transactionId":"t1","amountCents":"12","AccountId":"x","currency":5,"extra":{"a":1}}', "2025", "03", "07"),
         ('{"transactionId":"t2","amountCents":-3,"isInternal":true}', "2025", "03", "08"),
     ]
-    root = str(tmp_path / "bronze")
-    spark.createDataFrame(lines, "value string, year string, month string, day string").write.partitionBy(
-        "year", "month", "day"
-    ).text(root)
-    rows = {r.transactionId: r for r in bronze.scan(spark, root).collect()}
+    store = BronzeStore(Lake.create(spark, "schema_on_read"))
+    store.append(spark.createDataFrame(lines, "line string, year string, month string, day string"), ["line"], "line")
+    rows = {r.transactionId: r for r in store.read().collect()}
     assert rows["t1"].amountCents is None and rows["t1"].accountId is None and rows["t1"].currency == "5"
     assert rows["t1"].month == "03" and rows["t2"].amountCents == -3 and rows["t2"].isInternal is True

@@ -44,12 +44,12 @@ def test_gold_refresh_twice_same_tables(spark, small_dir):
     p.merge()
     p.refresh_gold()
     before = p.gold.read(gold.SPEND).collect()
-    old_source = p.lake.view_source(gold.SPEND)
+    old, live = p.gold.read(gold.SPEND), p.gold.log.live(gold.SPEND)
     p.refresh_gold()
-    assert p.lake.view_source(gold.SPEND) != old_source
+    assert not set(live) & set(p.gold.log.live(gold.SPEND))
     assert sorted(before, key=repr) == sorted(p.gold.read(gold.SPEND).collect(), key=repr)
     # The previous version stays readable while the new one is published.
-    assert spark.table(old_source).count() == len(before)
+    assert old.count() == len(before)
 
 
 def test_validation_partitions_input(spark, data_dir):

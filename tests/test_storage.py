@@ -5,13 +5,15 @@ import uuid
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.sql import types as T
 
 from ledgerline.operators.dashboard import write_csv
-from ledgerline.schemas import PARTITION_COLUMNS, QUARANTINE_SCHEMA
-from ledgerline.sources import bronze
+from ledgerline.schemas import QUARANTINE_SCHEMA
+from ledgerline.sources.bronze import BronzeStore
 from ledgerline.sources.lake import Lake
 from ledgerline.sources.quarantine import QuarantineStore
-from ledgerline.streaming.ledger import BatchLedger, read_if_written
+from ledgerline.sources.raw_store import RAW_SCHEMA, RawStore
+from ledgerline.sources.versions import VersionedTable, VersionLog, read_if_written
 
 
 def test_retention_removes_only_old_rows(spark):
@@ -30,21 +32,100 @@ def test_csv_keeps_white_space_and_nulls(spark, tmp_path):
     assert lines == ["rank,kind,note", '1,PAYMENT,"a,b"', "2, PAYMENT ,"]
 
 
+def lines(spark, rows):
+    """Bronze lines from (id, day, arrival)."""
+    made = [(f'{{"transactionId":"{i}","amountCents":{n}}}', i, "2025", "03", f"{d:02d}", n) for i, d, n in rows]
+    return spark.createDataFrame(made, "line string, id string, year string, month string, day string, n int")
+
+
+def amounts(frame):
+    return sorted(r.amountCents for r in frame.collect())
+
+
 def test_ordered_scan_reads_only_named_days(spark):
-    lake = Lake.create(spark, "named_days")
-    lines = [(f'{{"transactionId":"t{i}"}}', "2025", "03", f"{d:02d}", i) for i, d in enumerate([1, 2, 2, 3])]
-    bronze.write_lines(spark.createDataFrame(lines, "line string, year string, month string, day string, n int"), lake.bronze, ["n"])
-    found = bronze.scan_in_order(spark, lake.bronze, [("2025", "03", "02"), ("2025", "02", "30")])
-    assert [r.transactionId for r in found.orderBy("line_order").collect()] == ["t1", "t2"]
-    assert "PartitionFilters: [concat_ws" in found._jdf.queryExecution().executedPlan().toString()
-    bronze.register_days(lake, [tuple(r) for r in found.select(*PARTITION_COLUMNS).distinct().collect()])
-    assert [tuple(r) for r in bronze.catalog_partitions(lake).collect()] == [("2025", "03", "02")]
-
-
-def test_ledger_knows_a_missing_folder_from_a_fault(spark, tmp_path):
-    ledger = BatchLedger(spark, f"{tmp_path}/ledger-{uuid.uuid4().hex}")
-    assert not ledger.done("bronze", 1)
-    ledger.record("bronze", 1)
-    assert ledger.done("bronze", 1) and not ledger.done("bronze", 2)
+    store = BronzeStore(Lake.create(spark, "named_days"))
+    store.append(lines(spark, [("a", 1, 0), ("b", 2, 1), ("c", 2, 2), ("d", 3, 3)]), ["n"], "id")
+    found = store.read_in_order([("2025", "03", "02"), ("2025", "02", "30")])
+    assert [r.transactionId for r in found.orderBy("line_order").collect()] == ["b", "c"]
+    filters = found._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1].split("PushedFilters")[0]
+    assert "concat_ws" in filters
+    store.register(store.lake, ["2025-03-02"])
+    assert [tuple(r) for r in store.catalog_days().collect()] == [("2025", "03", "02")]
+    store.register(store.lake)
+    assert store.catalog_days().count() == 3 and spark.table(store.lake.table("bronze_transactions")).count() == 4
+
+
+def test_append_survives_a_crash_before_its_commit(spark):
+    store = BronzeStore(Lake.create(spark, "append_crash"))
+    store.append(lines(spark, [("a", 1, 0)]), ["n"], "id", "first")
+    batch = lines(spark, [("a", 1, 1), ("b", 2, 2)])
+    store.write_lines(batch, ["n"], "id")  # stops before the commit
+    assert amounts(store.read()) == [0]
+    assert store.append(batch, ["n"], "id", "second")
+    assert not store.append(batch, ["n"], "id", "second")
+    assert amounts(store.read()) == [0, 1, 2]
+    assert [(r.append_no, r.source, r.amountCents) for r in store.appended().orderBy("amountCents").collect()] == [(1, "first", 0), (2, "second", 1), (2, "second", 2)]
+
+
+def test_first_arrival_is_known_across_days_and_appends(spark):
+    store = BronzeStore(Lake.create(spark, "arrival_order"))
+    # One id comes fifty times, each time with another day, latest days first.
+    store.append(lines(spark, [("busy", 1 + (49 - n) % 28, n) for n in range(50)]), ["n"], "id")
+    store.append(lines(spark, [("busy", 1, 50), ("new", 1, 51)]), ["n"], "id")
+    found = store.read_in_order().orderBy("line_order").collect()
+    first = {}
+    for r in found:
+        first.setdefault(r.transactionId, r.amountCents)
+    assert len(found) == 52 and first == {"busy": 0, "new": 51}
+
+
+def test_log_tells_a_missing_folder_from_a_fault(spark, tmp_path):
+    log = VersionLog(spark, f"{tmp_path}/log-{uuid.uuid4().hex}")
+    assert not log.holds("batch/1")
+    log.commit(log.new_entry(), {"t": ["all"]}, "batch/1")
+    assert log.holds("batch/1") and not log.holds("batch/2")
     with pytest.raises(Py4JJavaError):
-        read_if_written(spark, "nosuchstore://x/ledger", "a int")
+        read_if_written(spark, "nosuchstore://x/log", "a int")
+
+
+def test_replaced_parts_vanish_at_once(spark):
+    lake = Lake.create(spark, "replace")
+    schema = T.StructType([T.StructField("v", T.IntegerType()), T.StructField("day", T.StringType())])
+    log = VersionLog(spark, lake.root + "/log")
+    one, two = (VersionedTable(log, name, f"{lake.root}/{name}", schema, ["day"]) for name in ("one", "two"))
+
+    def put(rows, parts, replaces):
+        entry = log.new_entry()
+        for table in (one, two):
+            table.write(spark.createDataFrame(rows, schema), entry)
+        before = [sorted(tuple(r) for r in t.read().collect()) for t in (one, two)]
+        log.commit(entry, {t.name: parts for t in (one, two)}, replaces=replaces)
+        return before, [sorted(tuple(r) for r in t.read().collect()) for t in (one, two)]
+
+    assert put([(1, "01"), (2, "02")], ["01", "02"], False) == ([[], []], [[(1, "01"), (2, "02")]] * 2)
+    put([(3, "01")], ["01"], False)
+    snapshot = one.read()
+    # Day 02 is replaced by nothing.
+    assert put([(4, "01")], ["01", "02"], True)[1] == [[(4, "01")]] * 2
+    assert sorted(r.v for r in snapshot.collect()) == [1, 2, 3]
+    one.register(lake)
+    assert [r.v for r in spark.table(lake.table("one")).collect()] == [4]
+
+
+def test_upsert_leaves_other_buckets_alone(spark):
+    store = RawStore(Lake.create(spark, "buckets"), buckets=8)
+    at = datetime.datetime(2025, 1, 1, tzinfo=datetime.timezone.utc)
+    base = {f.name: None for f in RAW_SCHEMA.fields}
+
+    def batch(rows):
+        return spark.createDataFrame([{**base, "transactionId": i, "status": s, "received_at": at, "delivery_id": n} for i, s, n in rows], RAW_SCHEMA)
+
+    store.upsert(batch([(f"t{i}", "booked", i) for i in range(100)] + [("T1", "upper", 1), ("t1 ", "space", 1)]))
+    files = {p: e for p, e in store.table.live()}
+    change = batch([("t1", "settled", 200), ("t2", "older", 1)])
+    touched = store.upsert(change)
+    assert {p for p, e in store.table.live() if files[p] != e} == {str(b) for b in touched} and len(touched) <= 2
+    kept = {r.transactionId: r.status for r in store.read().collect()}
+    assert len(kept) == 102 and (kept["t1"], kept["t2"], kept["T1"], kept["t1 "]) == ("settled", "booked", "upper", "space")
+    store.upsert(change)
+    assert {r.transactionId: r.status for r in store.read().collect()} == kept
