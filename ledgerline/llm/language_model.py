@@ -31,7 +31,7 @@ from ledgerline.sources.lake import shared_root
 #: Weight of a word's overall share against its counts after another word.
 PRIOR = 300.0
 #: Training tokens for each file of the trie, and bytes of text whose pairs are sent together.
-TOKENS_PER_FILE, CHUNK = 3_000_000, 1 << 23
+TOKENS_PER_FILE, CHUNK = 2_000_000, 1 << 23
 #: Words with at least this share of all tokens are dealt over all files.
 FREQUENT = 1 / 1000
 #: Steps into which one decade of a probability is divided.
@@ -150,7 +150,9 @@ def fit_language_model(documents: DataFrame, tokens_per_file: int = TOKENS_PER_F
                 words, n = np.unique(tokens(offsets, data)[0], return_counts=True)
                 yield pa.RecordBatch.from_arrays([pa.array(words.view(np.int64)), pa.array(n)], ["word", "n"])
 
-    counts = durable(texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")))
+    folder = f"{shared_root(documents.sparkSession)}/language-model-{uuid.uuid4().hex[:12]}"
+    texts.mapInArrow(count, "word long, n long").groupBy("word").agg(F.sum("n").alias("n")).write.parquet(f"{folder}/counts")
+    counts = documents.sparkSession.read.parquet(f"{folder}/counts")
     total, types, once, twice = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*"), F.count_if(F.col("n") == 1), F.count_if(F.col("n") == 2)).first()
     # At most 1 / FREQUENT rows.
     often = counts.where(F.col("n") >= max(1.0, total * FREQUENT)).collect()
@@ -170,8 +172,6 @@ def fit_language_model(documents: DataFrame, tokens_per_file: int = TOKENS_PER_F
                 rows = [(k, *columns, _small(n[chosen])) for k, chosen, columns in _dealt(words, pair, frequent, shards)]
                 yield pa.RecordBatch.from_arrays([pa.array(x) for x in zip(*rows)], ["shard", "words", "sizes", "before", "uses"])
 
-    folder = f"{shared_root(documents.sparkSession)}/language-model-{uuid.uuid4().hex[:12]}"
-
     def write(table: pa.Table) -> pa.Table:
         word, before, uses = [], [], []
         for w, sizes, b, n in zip(*(table.column(c) for c in ("words", "sizes", "before", "uses"))):
@@ -191,7 +191,7 @@ def fit_language_model(documents: DataFrame, tokens_per_file: int = TOKENS_PER_F
         n[np.searchsorted(words, frequent)] = frequent_counts
         share = (n - less) / total
         steps = [np.round(STEPS * x).astype("<u2") for x in (-np.log10(share), np.log10(uses + PRIOR * share[of]))]
-        levels = [*SortedNumbers.pack(words, 6, 1 << 16), n.astype("<u8"), steps[0], *SortedNumbers.pack(pair, 4, len(words)), steps[1]]
+        levels = [*SortedNumbers.pack(words, 6, 1 << 16), np.frombuffer(_small(n), np.uint8), steps[0], *SortedNumbers.pack(pair, 4, len(words)), steps[1]]
         files, root = fs.FileSystem.from_uri(folder)
         files.create_dir(root, recursive=True)
         k = table.column("shard")[0].as_py()
@@ -211,7 +211,8 @@ class TrieFile:
 
     def __init__(self, path: str):
         level = {name: column[0].as_buffer() for name, column in zip(LEVELS, open_arrow(path).get_batch(0).columns)}
-        kinds = {"counts": "<u8", "shares": "<u2", "joint": "<u2"}
+        shares = np.frombuffer(level["shares"], "<u2")
+        kinds = {"counts": f"<u{level['counts'].size // max(1, len(shares))}", "shares": "<u2", "joint": "<u2"}
         level = {name: np.frombuffer(x, kinds.get(name, np.uint8)) for name, x in level.items()}
         self.words = SortedNumbers(level["words"], level["word_bits"], 6)
         self.before = SortedNumbers(level["before"], level["before_bits"], 4)
@@ -243,9 +244,11 @@ def score_texts(model: LanguageModel, documents: DataFrame) -> DataFrame:
                 rows = [(chunk, chunk % shards, batch.column(0).slice(at, len(offsets) - 1).to_pylist(), None, sizes, None, None, None)]
                 for k, chosen, columns in _dealt(words, pair, frequent, shards):
                     n = uses[chosen]
-                    every = np.repeat(first[chosen] - (np.cumsum(n) - n), n) + np.arange(n.sum())
-                    rows.append((chunk, k, None, *columns, _small(n), _small(docs[every])))
-                kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 5]
+                    starts = np.cumsum(n) - n
+                    every = docs[np.repeat(first[chosen] - starts, n) + np.arange(n.sum())] * 2
+                    every[starts] += 1  # an odd number starts the next pair
+                    rows.append((chunk, k, None, *columns, len(every), _small(every)))
+                kinds = [pa.int64(), pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 3, pa.int64(), pa.binary()]
                 yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], names)
                 chunk += 1
 
@@ -261,8 +264,8 @@ def score_texts(model: LanguageModel, documents: DataFrame) -> DataFrame:
                     path = where.as_py()
                     trie = TrieFile(path) if path else None
                 words, before = _numbers(words, "<u8"), _numbers(before, "<u4")
-                sizes, uses = _numbers(sizes, count=len(words)), _numbers(uses, count=len(before))
-                docs = _numbers(docs, count=int(uses.sum()))
+                sizes, docs = _numbers(sizes, count=len(words)), _numbers(docs, count=uses.as_py())
+                pair, docs = np.cumsum(docs & 1, dtype=np.int64) - 1, docs >> 1
                 n, share, joint = np.zeros(len(words)), np.full(len(words), unknown), np.full(len(before), -1)
                 if trie:
                     at = trie.words.find(words)
@@ -275,7 +278,7 @@ def score_texts(model: LanguageModel, documents: DataFrame) -> DataFrame:
                 part -= np.log10(n + PRIOR)
                 base = np.log10((n + 1) / (total + types + 1))
                 docs, of = np.unique(docs, return_inverse=True)
-                known, base, part = (np.bincount(of, np.repeat(x, uses)) for x in (n > 0, base, part))
+                known, base, part = (np.bincount(of, x[pair]) for x in (n > 0, base, part))
                 rows.append((chunk.as_py(), None, docs.astype("<u4").tobytes(), known.astype("<u4").tobytes(), base.tobytes(), part.astype("<f4").tobytes()))
             kinds = [pa.int64(), pa.list_(pa.int64()), *[pa.binary()] * 4]
             yield pa.RecordBatch.from_arrays([pa.array(x, kind) for x, kind in zip(zip(*rows), kinds)], ["chunk", "ids", "docs", "known", "base", "score"])
@@ -292,7 +295,7 @@ def score_texts(model: LanguageModel, documents: DataFrame) -> DataFrame:
         return pa.Table.from_arrays(columns, ["doc_id", "n_tokens", "n_known", "base_score", "score"])
 
     asked = documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        ask, "chunk long, shard long, ids array<long>, words binary, sizes binary, before binary, uses binary, docs binary"
+        ask, "chunk long, shard long, ids array<long>, words binary, sizes binary, before binary, uses long, docs binary"
     )
     # A merge join sorts by file, so a task opens each of its files once.
     met = asked.repartition(shards, "shard").join(model.files.hint("merge"), "shard", "left").drop("shard")
