@@ -16,12 +16,14 @@ from pyspark.sql import types as T
 
 from ledgerline.schemas import BRONZE_SCHEMA, PARTITION_COLUMNS
 from ledgerline.sources.lake import Lake
-from ledgerline.sources.versions import VersionedTable, VersionLog
+from ledgerline.sources.versions import WRITTEN, VersionedTable, VersionLog
 
 BRONZE_TABLE = "bronze_transactions"
 FOLDERS = [*PARTITION_COLUMNS, "entry"]
 #: Ends the names of folders that hold an append's later lines of a key.
 LATER = "-later"
+#: Length of an append's own name, which its rewritten versions begin with.
+NAME = 21
 
 
 class BronzeStore(VersionedTable):
@@ -34,6 +36,9 @@ class BronzeStore(VersionedTable):
         """An append is seen in all its days or in none."""
         return F.lit("all")
 
+    def part_of(self, folder: str) -> str:
+        return "all"
+
     def append(self, lines: DataFrame, order: list[str], key: str, source: str | None = None) -> bool:
         """Append ``line`` values to their day folders; False if ``source`` was appended before."""
         if source is not None and self.log.holds(source):
@@ -56,12 +61,13 @@ class BronzeStore(VersionedTable):
         folder = F.concat(F.lit(entry), F.coalesce("place", F.lit(LATER))).alias("entry")
         lines = lines.select(F.col("line").alias("value"), *PARTITION_COLUMNS, folder, *order)
         lines = lines.repartitionByRange(*order).sortWithinPartitions(*FOLDERS, *order).drop(*order)
+        WRITTEN.update({(self.root, entry), (self.root, entry + LATER)})
         lines.write.mode("append").partitionBy(*FOLDERS).text(self.root)
         return entry
 
     def commit(self, entry: str, source: str | None = None) -> None:
         """The second half: readers see all lines of the append from now on."""
-        self.log.commit(entry, {self.name: ["all"]}, source)
+        self.log.commit(entry, {self.name: [entry]}, source)
 
     def live(self) -> list[tuple[str, str]]:
         return [("all", entry + place) for _, entry in self.log.live(self.name) for place in ("", LATER)]
@@ -71,7 +77,7 @@ class BronzeStore(VersionedTable):
 
         Only the named days (year, month and day as in the folder names) or appends are read.
         """
-        lines = self.scan([x for x in self.live() if entries is None or x[1].removesuffix(LATER) in set(entries)])
+        lines = self.scan([x for x in self.live() if entries is None or x[1][:NAME] in {e[:NAME] for e in entries}])
         if days is not None:
             lines = lines.where(F.concat_ws("-", *PARTITION_COLUMNS).isin(["-".join(d) for d in days]))
         place = F.struct("entry", "file.file_name", "file.file_block_start", F.monotonically_increasing_id().alias("line"))
@@ -79,15 +85,40 @@ class BronzeStore(VersionedTable):
 
     def appended(self) -> DataFrame:
         """Lines with ``append_no``, counted from 1, and ``source`` of the append that brought them."""
-        log = self.log.read().where(F.col("table") == self.name).select("entry", "source").distinct().orderBy("entry").collect()
+        log = self.log.read().where((F.col("table") == self.name) & ~F.col("replaces")).select("entry", "source").distinct().orderBy("entry").collect()
         appends = self.spark.createDataFrame([(n, *r) for n, r in enumerate(log, 1)], "append_no int, entry string, source string")
-        lines = self.scan(self.live()).withColumn("entry", F.regexp_replace("entry", f"{LATER}$", ""))
+        lines = self.scan(self.live()).withColumn("entry", F.substring("entry", 1, NAME))
         return lines.join(appends, "entry").select("append_no", "source", *self.schema.names)
 
+    def _stored(self, live: list[tuple[str, str]]) -> DataFrame:
+        schema = T.StructType([T.StructField(c, T.StringType()) for c in ["value", *PARTITION_COLUMNS]])
+        return VersionedTable(self.log, self.name, self.root, schema, [], "text").scan(live)
+
     def texts(self) -> DataFrame:
         """The lines as stored: ``value`` and the day's ``year``, ``month`` and ``day``."""
-        schema = T.StructType([T.StructField(c, T.StringType()) for c in ["value", *PARTITION_COLUMNS]])
-        return VersionedTable(self.log, self.name, self.root, schema, [], "text").scan(self.live()).select(*schema.names)
+        return self._stored(self.live()).select("value", *PARTITION_COLUMNS)
+
+    def remove(self, keys: DataFrame, of: Column) -> int:
+        """Take out the lines whose ``of``, a column over their text ``value``, equals a value of ``keys(gone)``.
+
+        Only appends that hold such lines are rewritten.  They keep their place and order.
+        """
+        live, keys = self.live(), keys.select("gone").distinct()
+        match = F.col("of") == F.col("gone")
+        hit = self._stored(live).withColumn("of", of).join(keys, match, "left_semi").groupBy(F.substring("entry", 1, NAME).alias("name")).count()
+        hit = {r.name: r["count"] for r in hit.collect()}
+        if hit:
+            version = f"-v{self.log.read().count():09d}"
+            lines = self._stored([x for x in live if x[1][:NAME] in hit]).withColumn("line", F.monotonically_increasing_id())
+            kept = lines.withColumn("of", of).join(keys, match, "left_anti")
+            later = F.when(F.col("entry").endswith(LATER), LATER).otherwise("")
+            order = ["entry", "file.file_name", "file.file_block_start", "line"]
+            kept = kept.repartitionByRange(*order).sortWithinPartitions(*PARTITION_COLUMNS, *order)
+            kept = kept.select("value", *PARTITION_COLUMNS, F.concat(F.substring("entry", 1, NAME), F.lit(version), later).alias("entry"))
+            WRITTEN.update((self.root, name + version + place) for name in hit for place in ("", LATER))
+            kept.write.mode("append").partitionBy(*FOLDERS).text(self.root)
+            self.log.append([(name + version, None, self.name, name, True) for name in hit])
+        return sum(hit.values())
 
     def read_day(self, year: str, month: str, day: str) -> DataFrame:
         """Lines of one event day; only that day's folder is read."""

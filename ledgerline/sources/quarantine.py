@@ -2,9 +2,9 @@
 
 Each row holds the stage, the source record's id, a reason, the original content unchanged, and
 the arrival instant of the source record.  The table has its own root, so failed records (which
-still hold personal data) never sit among bronze files.  Retention writes the rows that remain
-and switches readers to them; files of earlier writes are left for the storage lifecycle policy
-to remove.
+still hold personal data) never sit among bronze files.  Retention writes the rows that remain,
+switches readers to them and deletes the files they replace, but only those that the same
+process wrote; older ones are left for the storage lifecycle policy to remove.
 """
 
 from __future__ import annotations
@@ -46,12 +46,13 @@ class QuarantineStore:
             self._write(rows, source)
 
     def expire(self, now: str, days: int = RETENTION_DAYS) -> None:
-        """Leave out the rows that arrived more than ``days`` before ``now``.
+        """Delete the rows that arrived more than ``days`` before ``now``.
 
         Newer rows stay, as do rows whose arrival is unknown.
         """
         start = F.lit(now).cast("timestamp") - F.expr(f"INTERVAL {int(days)} DAYS")
         self.replace(self.read().where(F.col("arrived_at").isNull() | (F.col("arrived_at") >= start)))
+        self.table.vacuum()
 
     def replace(self, rows: DataFrame, source: str | None = None) -> None:
         """Let ``rows`` take the place of all that readers see."""

@@ -30,6 +30,9 @@ FILE = T.StructType(
     + [T.StructField(c, T.LongType()) for c in ("file_size", "file_block_start")]
 )
 
+#: Writes of this process, as (table root, entry): the only files that ``vacuum`` deletes.
+WRITTEN: set[tuple[str, str]] = set()
+
 
 def read_if_written(spark: SparkSession, path: str, schema: T.StructType | str) -> DataFrame:
     """The Parquet rows under ``path``, or none if nothing was written there yet.
@@ -65,7 +68,10 @@ class VersionLog:
     def commit(self, entry: str, parts: dict[str, Iterable[str]], source: str | None = None, replaces: bool = False) -> None:
         """Make ``entry`` visible in the named ``parts`` of each table, in one step."""
         rows = [(entry, source, table, part, replaces) for table, names in parts.items() for part in names]
-        rows = rows or [(entry, source, None, None, replaces)]
+        self.append(rows or [(entry, source, None, None, replaces)])
+
+    def append(self, rows: list[tuple]) -> None:
+        """Add log lines, which readers see all at once."""
         self.spark.createDataFrame(rows, LOG_SCHEMA).coalesce(1).write.mode("append").parquet(self.path)
 
     def live(self, table: str) -> list[tuple[str, str]]:
@@ -96,6 +102,7 @@ class VersionedTable:
 
     def write(self, rows: DataFrame, entry: str) -> None:
         """Write the rows where readers don't see them before ``entry`` is committed."""
+        WRITTEN.add((self.root, entry))
         rows = rows.withColumn("entry", F.lit(entry))
         rows.write.mode("append").format(self.fmt).partitionBy(*self.parts, "entry").save(self.root)
 
@@ -115,6 +122,44 @@ class VersionedTable:
         """The table as it is now; later commits don't change the result."""
         return self.scan(self.live()).select(*self.schema.names)
 
+    def remove(self, keys: DataFrame, of: Column) -> int:
+        """Take out the rows whose ``of`` equals a value of ``keys(gone)``; return their number.
+
+        Only partitions that hold such rows are rewritten, and they change at once.  Rows where
+        ``of`` is null stay.  Call ``vacuum`` to delete the files that still hold the rows.
+        """
+        live, keys = self.live(), keys.select("gone").distinct()
+        rows = self.scan(live).withColumn("of", of)
+        hit = rows.join(keys, F.col("of") == F.col("gone"), "left_semi").groupBy(self.part().alias("part")).count().collect()
+        hit = {r.part: r["count"] for r in hit}
+        if hit:
+            entry = self.log.new_entry()
+            rows = self.scan([x for x in live if x[0] in hit]).withColumn("of", of)
+            kept = rows.join(keys, F.col("of") == F.col("gone"), "left_anti").select(*self.schema.names)
+            self.write(kept.hint("rebalance", *self.parts), entry)
+            self.log.commit(entry, {self.name: hit}, replaces=True)
+        return sum(hit.values())
+
+    def vacuum(self) -> int:
+        """Delete folders that readers no longer see; return their number.
+
+        Only writes of this process are deleted.  Those of earlier ones are left to the storage's
+        lifecycle policy.  Results read before the last change can't be read any more.
+        """
+        jvm, live, deleted = self.spark._jvm, {entry_part[::-1] for entry_part in self.live()}, 0
+        for root, entry in sorted(x for x in WRITTEN if x[0] == self.root):
+            pattern = jvm.org.apache.hadoop.fs.Path("/".join([root, *("*" for _ in self.parts), f"entry={entry}"]))
+            files = pattern.getFileSystem(self.spark._jsc.hadoopConfiguration())
+            for status in files.globStatus(pattern) or []:
+                folder = status.getPath()
+                if (entry, self.part_of(folder.toString())) not in live:
+                    deleted += files.delete(folder, True)
+        return deleted
+
+    def part_of(self, folder: str) -> str:
+        """The name of the partition that a leaf folder belongs to."""
+        return "-".join(x.split("=", 1)[1] for x in folder.split("/")[-1 - len(self.parts) : -1]) if self.parts else "all"
+
     def register(self, lake: Lake, days: list[str] | None = None) -> str:
         """Make the table, or some of its days, readable from SQL by its name in the lake's catalog.
 

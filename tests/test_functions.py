@@ -212,7 +212,7 @@ def test_bronze_scan_schema_on_read(spark):
         ('{"transactionId":"t2","amountCents":-3,"isInternal":true}', "2025", "03", "08"),
     ]
     store = BronzeStore(Lake.create(spark, "schema_on_read"))
-    store.append(spark.createDataFrame(lines, "line string, year string, month string, day string"), ["line"], "line")
+    store.append(spark.createDataFrame(lines, "line string, year string, month string, day string").selectExpr("*", "day as n"), ["n"], "year")
     rows = {r.transactionId: r for r in store.read().collect()}
     assert rows["t1"].amountCents is None and rows["t1"].accountId is None and rows["t1"].currency == "5"
     assert rows["t1"].month == "03" and rows["t2"].amountCents == -3 and rows["t2"].isInternal is True

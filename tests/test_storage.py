@@ -47,8 +47,8 @@ def test_ordered_scan_reads_only_named_days(spark):
     store.append(lines(spark, [("a", 1, 0), ("b", 2, 1), ("c", 2, 2), ("d", 3, 3)]), ["n"], "id")
     found = store.read_in_order([("2025", "03", "02"), ("2025", "02", "30")])
     assert [r.transactionId for r in found.orderBy("line_order").collect()] == ["b", "c"]
-    filters = found._jdf.queryExecution().executedPlan().toString().split("PartitionFilters: ")[1].split("PushedFilters")[0]
-    assert "concat_ws" in filters
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "DataFilters: []" in plan and ") Filter" not in plan  # both conditions prune folders
     store.register(store.lake, ["2025-03-02"])
     assert [tuple(r) for r in store.catalog_days().collect()] == [("2025", "03", "02")]
     store.register(store.lake)

@@ -1,7 +1,9 @@
 """The promises of the jobs that keep the stores in order, on the sample tables."""
 
 from compare import assert_same
+from pyspark.sql import functions as F
 
+from ledgerline.functions.hmac import hmac_sha256_hex
 from ledgerline.operators import gold
 from ledgerline.operators.history import transaction_versions
 from ledgerline.plans import ingest, medallion, reports, storage
@@ -11,6 +13,7 @@ from ledgerline.plans.medallion import Pipeline
 from ledgerline.sources.bronze import BronzeStore
 from ledgerline.sources.lake import Lake
 from ledgerline.sources.quarantine import QuarantineStore
+from ledgerline.sources.raw_store import RawStore
 
 
 def rows(frame):
@@ -126,3 +129,44 @@ def test_event_store_keeps_whole_latest_events(spark, data_dir):
     assert found and all(json.loads(r.event) == json.loads(bodies[r.request_id]) for r in found)
     accepted = ingest.ingest_webhook_batch(spark, data_dir)
     assert {r.transaction_id for r in found} == {r.transaction_id for r in accepted.select("transaction_id").distinct().collect()}
+
+
+def test_erasure_leaves_no_row_in_any_file(spark, small_dir):
+    p = Pipeline.open(spark, small_dir, "erasure")
+    for part in medallion.split_arrivals(p.deliveries(), "2025-07-01T00:00:00Z"):
+        p.ingest_bronze(part)
+        p.merge(part)
+        RawStore(p.lake).upsert(part.where("transactionId <> ''"))
+    p.refresh_gold()
+    customer = p.deliveries().groupBy("customerId").count().where("customerId is not null").orderBy(F.desc("count")).first().customerId
+    gone = spark.createDataFrame([(customer,)], "gone string")
+    pseudonym = gone.select(hmac_sha256_hex(F.col("gone"), p.key)).first()[0]
+
+    def stores():
+        return {"raw": RawStore(p.lake).read(), "bronze": p.bronze.read(), "silver": p.silver.read(), "quarantine": p.quarantine.read()}
+
+    wanted = {n: rows(f.where(~F.coalesce(F.col("customerId").isin(customer, pseudonym), F.lit(False)))) for n, f in stores().items() if n != "quarantine"}
+
+    def arrivals():
+        """The order of the other customers' lines in each day, and the first line of each id."""
+        days, first = {}, {}
+        for r in p.bronze.read_in_order().orderBy("line_order").collect():
+            if r.customerId != pseudonym:
+                days.setdefault((r.year, r.month, r.day), []).append(r.eventId)
+                first.setdefault(r.transactionId, r.eventId)
+        return days, first
+
+    order = arrivals()
+    before = {n: f.count() for n, f in stores().items()}
+    erased = storage.erase_customers(p, gone)
+    assert erased["raw"] and erased["bronze"] and erased["silver"]
+    assert {n: f.count() + erased[n] for n, f in stores().items()} == before
+    assert {n: rows(f) for n, f in stores().items() if n != "quarantine"} == wanted
+    assert arrivals() == order
+    # Every file under the lake, whether readers see it or not.
+    for folder in (p.lake.bronze, p.lake.silver, p.lake.raw + "/transactions/rows", p.lake.quarantine + "/rows"):
+        files = spark.read.option("recursiveFileLookup", True)
+        stored = files.text(folder) if folder == p.lake.bronze else files.parquet(folder)
+        text = F.to_json(F.struct("*"))
+        assert stored.where(text.contains(customer) | text.contains(pseudonym)).isEmpty()
+    assert set(storage.erase_customers(p, gone).values()) == {0}
