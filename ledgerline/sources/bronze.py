@@ -112,9 +112,10 @@ class BronzeStore(VersionedTable):
             lines = self._stored([x for x in live if x[1][:NAME] in hit]).withColumn("line", F.monotonically_increasing_id())
             kept = lines.withColumn("of", of).join(keys, match, "left_anti")
             later = F.when(F.col("entry").endswith(LATER), LATER).otherwise("")
-            order = ["entry", "file.file_name", "file.file_block_start", "line"]
-            kept = kept.repartitionByRange(*order).sortWithinPartitions(*PARTITION_COLUMNS, *order)
-            kept = kept.select("value", *PARTITION_COLUMNS, F.concat(F.substring("entry", 1, NAME), F.lit(version), later).alias("entry"))
+            place = F.struct("entry", "file.file_name", "file.file_block_start", "line").alias("place")
+            folder = F.concat(F.substring("entry", 1, NAME), F.lit(version), later).alias("entry")
+            kept = kept.select("value", *PARTITION_COLUMNS, folder, place)
+            kept = kept.repartitionByRange("place").sortWithinPartitions(*FOLDERS, "place").drop("place")
             WRITTEN.update((self.root, name + version + place) for name in hit for place in ("", LATER))
             kept.write.mode("append").partitionBy(*FOLDERS).text(self.root)
             self.log.append([(name + version, None, self.name, name, True) for name in hit])
