@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import components, durable, lower_ascii, mix64, prefix_hashes, span_hashes, text_chunks, word_spans
@@ -26,6 +26,10 @@ WORDS, PERCENT = 5, 75
 #: Counters over which all shingles are counted; they only order shingles, so results don't depend on them.
 COUNTERS, SLICES = 1 << 16, 16
 DEPTHS = (1, 2, 4, 8)
+#: A token whose counter exceeds the usual this many times is dealt over ``SPREAD`` groups.
+FREQUENT, SPREAD = 8, 16
+#: Partners of a class that meet in one place.
+MEETING = 256
 _PLACE = mix64(np.arange(1, WORDS + 2, dtype=np.uint64)) | np.uint64(1)
 
 
@@ -85,7 +89,10 @@ def _add_counts(table: pa.Table) -> pa.Table:
 
 
 def _prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
-    """``token``, ``class``, ``n`` and ``depth`` (its l) for each shingle in a document's prefix."""
+    """``token``, ``class``, ``n`` and ``depth`` (its l) for each shingle in a document's prefix.
+
+    ``spread`` deals the rows of frequent tokens over several groups; it is null for others.
+    """
     shared = texts.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -107,41 +114,82 @@ def _prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
                 depth = np.array(DEPTHS)[cost.argmin(0)]
                 inside = np.arange(len(hashes)) - first[row] < (size - need + depth)[row]
                 at = row[inside]
-                columns = [hashes[inside].view(np.int64), cls[at], size[at], depth[at]]
-                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in columns], ["token", "class", "n", "depth"])
+                columns = [pa.array(x, pa.int64()) for x in (hashes[inside].view(np.int64), cls[at])]
+                columns += [pa.array(x, pa.int32()) for x in (size[at], depth[at])]
+                columns.append(pa.array((cls[at] & (SPREAD - 1)).astype(np.int32), mask=often[inside] <= FREQUENT * (usual + 100)))
+                yield pa.RecordBatch.from_arrays(columns, ["token", "class", "n", "depth", "spread"])
 
-    return texts.select("text").mapInArrow(run, "token long, class long, n long, depth long")
+    return texts.select("text").mapInArrow(run, "token long, class long, n int, depth int, spread int")
 
 
-def _sets(texts: DataFrame) -> DataFrame:
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for _, offsets, data in text_chunks(batch.column(0)):
-                row, hashes = shingles(offsets, data)
-                first, size, cls = _classes(row, hashes, len(offsets) - 1)
-                sets = [hashes[a:b].tobytes() for a, b in zip(first, first[1:])]
-                yield pa.RecordBatch.from_arrays([pa.array(cls), pa.array(sets, pa.binary())], ["class", "set"])
+def _met(prefixes: DataFrame) -> DataFrame:
+    """The rows of tokens that several classes may share; most tokens stand in one text and go here."""
+    group = Window.partitionBy("token", "spread")
+    return prefixes.withColumn("rows", F.count("*").over(group)).where("rows > 1 or spread is not null").drop("rows", "spread")
+
 
-    return texts.select("text").mapInArrow(run, "class long, set binary")
+def _packed(hashes: np.ndarray) -> bytes:
+    """The leading five bytes of sorted hashes: enough to tell the shingles of two texts apart."""
+    return hashes.astype(">u8").view(np.uint8).reshape(-1, 8)[:, :5].tobytes()
+
+
+def _unpacked(packed: pa.Scalar) -> np.ndarray:
+    packed = np.frombuffer(packed.as_buffer(), np.uint8).reshape(-1, 5)
+    out = np.zeros((len(packed), 8), np.uint8)
+    out[:, :5] = packed
+    return out.view(">u8").ravel().astype(np.uint64)
 
 
 def _linked(pairs: DataFrame, documents: DataFrame, firsts: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` of classes whose sets are similar enough."""
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(firsts, "class").select("doc_id").distinct()
-    sets = durable(_sets(documents.join(wanted, "doc_id", "left_semi")).dropDuplicates(["class"]))
+    """Those of the pairs ``a, b`` of classes whose sets are similar enough.
 
-    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    Of each pair, the class with more pairs stays and the other's set travels to it.  So a set is
+    sent to few places, and that of a busy class once for every ``MEETING`` of its partners.
+    """
+    pairs = durable(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    busy = pairs.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count("*").alias("pairs"))
+    ranked = pairs.join(busy.toDF("a", "pairs_a"), "a").join(busy.toDF("b", "pairs_b"), "b")
+    stays = F.col("pairs_a") > F.col("pairs_b")
+    places = F.ceil(F.greatest("pairs_a", "pairs_b") / MEETING)
+    guests = ranked.select(F.when(stays, F.col("a")).otherwise(F.col("b")).alias("host"), F.when(stays, F.col("b")).otherwise(F.col("a")).alias("class"), places.alias("places"))
+    guests = guests.withColumn("place", F.pmod(F.xxhash64("class"), "places").cast("int")).drop("places")
+    hosts = guests.select("host", F.col("host").alias("class"), "place").distinct()
+    visits = guests.unionByName(hosts).groupBy("class").agg(F.collect_list(F.struct("host", "place")).alias("visits"))
+    visits = visits.join(firsts, "class").select("doc_id", "class", "visits")
+
+    def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
-            for x, y in zip(batch.column(2), batch.column(3)):
-                x, y = np.frombuffer(x.as_buffer(), np.uint64), np.frombuffer(y.as_buffer(), np.uint64)
-                both = np.sort(np.concatenate([x, y]), kind="stable")
-                same = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * same >= PERCENT * (len(both) - same))
-            yield batch.select([0, 1]).filter(pa.array(keep, pa.bool_()))
+            for at, offsets, data in text_chunks(batch.column(2)):
+                row, hashes = shingles(offsets, data)
+                first, _, cls = _classes(row, hashes, len(offsets) - 1)
+                part = batch.slice(at, len(cls))
+                packed = pa.array([_packed(hashes[a:b]) for a, b in zip(first, first[1:])], pa.binary())
+                # Rows that repeat a doc_id with another text belong to another class.
+                own = pa.array(cls == part.column(0).to_numpy())
+                yield pa.RecordBatch.from_arrays([part.column(0), part.column(1), packed], ["class", "visits", "set"]).filter(own)
 
-    left, right = sets.toDF("a", "x"), sets.toDF("b", "y")
-    return durable(pairs.select("a", "b").join(left, "a").join(right, "b").select("a", "b", "x", "y").mapInArrow(compare, "a long, b long"))
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        host, own = None, np.zeros(0, np.uint64)
+        for batch in batches:
+            found = []
+            for a, b, packed in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist(), batch.column(2)):
+                if a == b:
+                    host, own = a, _unpacked(packed)
+                elif a == host:
+                    both = np.sort(np.concatenate([own, _unpacked(packed)]), kind="stable")
+                    same = int((both[1:] == both[:-1]).sum())
+                    if 100 * same >= PERCENT * (len(both) - same):
+                        found.append((a, b))
+                else:
+                    raise ValueError(f"the set of class {a} is missing")
+            if found:
+                yield pa.RecordBatch.from_arrays([pa.array(x, pa.int64()) for x in zip(*found)], ["a", "b"])
+
+    kind = "array<struct<host: long, place: int>>"
+    sent = documents.join(visits, "doc_id").select("class", "visits", "text").mapInArrow(sets, f"class long, visits {kind}, set binary")
+    sent = sent.select(F.explode("visits").alias("visit"), "class", "set").select("visit.host", "visit.place", "class", "set")
+    sent = sent.repartition("host", "place").sortWithinPartitions("host", "place", F.col("class") != F.col("host"))
+    return durable(sent.select("host", "class", "set").mapInArrow(compare, "a long, b long"))
 
 
 def jaccard_components(documents: DataFrame) -> DataFrame:
@@ -159,7 +207,7 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
     counts = np.concatenate([slices[k] for k in range(SLICES)]) if slices else np.zeros(COUNTERS, np.int64)
 
     firsts = durable(rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id")))
-    prefixes = durable(_prefixes(documents.join(firsts.select("doc_id"), "doc_id", "left_semi"), counts))
+    prefixes = durable(_met(_prefixes(documents.join(firsts.select("doc_id"), "doc_id", "left_semi"), counts)))
     tokens = prefixes.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
     shared = durable(prefixes.join(tokens, "token"))
 
@@ -179,7 +227,7 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
     right = apart.select("token", F.col("component").alias("other"), F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("depth").alias("l_b"))
     pairs = left.join(right, ["token", "other"]).where(f"n_a * {PERCENT} <= n_b * 100 and n_b * {PERCENT} <= n_a * 100")
     pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("common"), F.min(F.least("l_a", "l_b")).alias("l")).where("common >= l")
-    links = links.unionByName(_linked(durable(pairs.select("a", "b")), documents, firsts))
+    links = links.unionByName(_linked(pairs, documents, firsts))
 
     groups = components(links, "a", "b").select(F.col("id").alias("class"), "component")
     named = firsts.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
