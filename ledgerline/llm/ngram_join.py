@@ -17,7 +17,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ledgerline.llm.common import components, durable, lower_ascii, mix64, prefix_hashes, span_hashes, text_chunks, word_spans
@@ -28,6 +28,10 @@ COUNTERS, SLICES = 1 << 16, 16
 DEPTHS = (1, 2, 4, 8)
 #: A token whose counter exceeds the usual this many times is dealt over ``SPREAD`` groups.
 FREQUENT, SPREAD = 8, 16
+#: Longs of a set's sketch: each bit tells whether an odd number of its shingles fall there.
+SKETCH = 8
+#: Rows of a token that meet in one place.
+TOGETHER = 2000
 #: Partners of a class that meet in one place.
 MEETING = 256
 _PLACE = mix64(np.arange(1, WORDS + 2, dtype=np.uint64)) | np.uint64(1)
@@ -62,23 +66,37 @@ def _classes(row: np.ndarray, hashes: np.ndarray, rows: int) -> tuple[np.ndarray
     return first, size, mix64(upto[first[1:]] - upto[first[:-1]] + size.astype(np.uint64)).view(np.int64)
 
 
+def _sketches(row: np.ndarray, hashes: np.ndarray, rows: int) -> pa.Array:
+    bits = 64 * SKETCH
+    odd = np.bincount(row * bits + (hashes % np.uint64(bits)).astype(np.int64), minlength=rows * bits) & 1
+    return pa.FixedSizeListArray.from_arrays(pa.array(np.packbits(odd.astype(bool)).view(np.int64)), SKETCH).cast(pa.list_(pa.int64()))
+
+
+def _may_link() -> Column:
+    """False only where the sketches of ``a`` and ``b`` differ in more bits than similar sets differ in shingles."""
+    differ = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH)), F.lit(0))
+    return differ * (100 + PERCENT) <= (F.col("a.n") + F.col("b.n")) * (100 - PERCENT)
+
+
 def _profile(documents: DataFrame) -> DataFrame:
     """A row for each document (slice is null), and each task's counts of shingles in slices."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, counts = ["doc_id", "n", "class", "slice", "counts"], np.zeros(COUNTERS, np.int64)
+        names, counts = ["doc_id", "n", "class", "sketch", "slice", "counts"], np.zeros(COUNTERS, np.int64)
         for batch in batches:
             for at, offsets, data in text_chunks(batch.column(1)):
                 row, hashes = shingles(offsets, data)
                 _, size, cls = _classes(row, hashes, len(offsets) - 1)
                 counts += np.bincount(hashes >> np.uint64(48), minlength=COUNTERS)
                 ids, k = batch.column(0).slice(at, len(size)), len(size)
-                yield pa.RecordBatch.from_arrays([ids, pa.array(size), pa.array(cls), pa.nulls(k, pa.int32()), pa.nulls(k, pa.binary())], names)
+                own = [ids, pa.array(size), pa.array(cls), _sketches(row, hashes, k)]
+                yield pa.RecordBatch.from_arrays([*own, pa.nulls(k, pa.int32()), pa.nulls(k, pa.binary())], names)
         if counts.any():
             parts, none = [x.astype("<i8").tobytes() for x in np.split(counts, SLICES)], pa.nulls(SLICES, pa.int64())
-            yield pa.RecordBatch.from_arrays([none, none, none, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names)
+            own = [none, none, none, pa.nulls(SLICES, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([*own, pa.array(range(SLICES), pa.int32()), pa.array(parts, pa.binary())], names)
 
-    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, class long, slice int, counts binary")
+    return documents.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, n long, class long, sketch array<long>, slice int, counts binary")
 
 
 def _add_counts(table: pa.Table) -> pa.Table:
@@ -91,6 +109,7 @@ def _add_counts(table: pa.Table) -> pa.Table:
 def _prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
     """``token``, ``class``, ``n`` and ``depth`` (its l) for each shingle in a document's prefix.
 
+    ``short`` marks the leading ones, of which the smaller set of a similar pair must share l.
     ``spread`` deals the rows of frequent tokens over several groups; it is null for others.
     """
     shared = texts.sparkSession.sparkContext.broadcast(counts)
@@ -112,20 +131,25 @@ def _prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
                     stop = np.minimum(first[:-1] + size - need + depth, first[1:])
                     cost[k] = np.where((depth == 1) | (depth <= need), (stop - first[:-1]) + (upto[stop] - upto[first[:-1]]) / depth**2, np.inf)
                 depth = np.array(DEPTHS)[cost.argmin(0)]
-                inside = np.arange(len(hashes)) - first[row] < (size - need + depth)[row]
+                place = np.arange(len(hashes)) - first[row]
+                inside = place < (size - need + depth)[row]
+                # Similar sets share 2p / (100 + p) of the smaller one, and p percent of the larger.
+                short = place < (size - -(-2 * PERCENT * size // (100 + PERCENT)) + depth)[row]
                 at = row[inside]
                 columns = [pa.array(x, pa.int64()) for x in (hashes[inside].view(np.int64), cls[at])]
                 columns += [pa.array(x, pa.int32()) for x in (size[at], depth[at])]
                 columns.append(pa.array((cls[at] & (SPREAD - 1)).astype(np.int32), mask=often[inside] <= FREQUENT * (usual + 100)))
-                yield pa.RecordBatch.from_arrays(columns, ["token", "class", "n", "depth", "spread"])
+                columns.append(pa.array(short[inside]))
+                yield pa.RecordBatch.from_arrays(columns, ["token", "class", "n", "depth", "spread", "short"])
 
-    return texts.select("text").mapInArrow(run, "token long, class long, n int, depth int, spread int")
+    return texts.select("text").mapInArrow(run, "token long, class long, n int, depth int, spread int, short boolean")
 
 
 def _met(prefixes: DataFrame) -> DataFrame:
     """The rows of tokens that several classes may share; most tokens stand in one text and go here."""
     group = Window.partitionBy("token", "spread")
-    return prefixes.withColumn("rows", F.count("*").over(group)).where("rows > 1 or spread is not null").drop("rows", "spread")
+    shared = prefixes.select("*", F.count("*").over(group).alias("rows"), F.bool_or("short").over(group).alias("any_short"))
+    return shared.where("(rows > 1 and any_short) or spread is not null").drop("rows", "any_short", "spread")
 
 
 def _packed(hashes: np.ndarray) -> bytes:
@@ -202,31 +226,38 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
     documents = documents.select("doc_id", "text")
     profile = durable(_profile(documents))
     rows = profile.where("slice is null").select("doc_id", "n", "class")
-    merged = profile.where("slice is not null").groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary")
+    merged = profile.select("slice", "counts").where("slice is not null").groupBy("slice").applyInArrow(_add_counts, "slice int, counts binary")
     slices = {r.slice: np.frombuffer(r.counts, "<i8") for r in merged.collect()}  # a fixed number of counters
     counts = np.concatenate([slices[k] for k in range(SLICES)]) if slices else np.zeros(COUNTERS, np.int64)
 
-    firsts = durable(rows.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id")))
+    sets = profile.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
+    sets = durable(sets)
+    firsts, sketches = sets.select("class", "doc_id"), sets.select("class", "n", "sketch")
     prefixes = durable(_met(_prefixes(documents.join(firsts.select("doc_id"), "doc_id", "left_semi"), counts)))
     tokens = prefixes.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
-    shared = durable(prefixes.join(tokens, "token"))
 
     # The partner with which a class shares most, among the first and last class of its tokens.
-    hubs = shared.select("class", F.explode(F.array("low", "high")).alias("hub")).where("class <> hub").groupBy("class", "hub").count()
-    hubs = hubs.groupBy("class").agg(F.max(F.struct("count", "hub")).alias("best")).select(F.col("class").alias("a"), F.col("best.hub").alias("b"))
+    hubs = prefixes.join(tokens, "token").select("class", F.explode(F.array("low", "high")).alias("hub")).where("class <> hub").groupBy("class", "hub").count()
+    hubs = hubs.groupBy("class").agg(F.max(F.struct("count", "hub")).alias("best")).select("class", "best.hub")
+    hubs = hubs.join(sketches.alias("a"), "class").join(sketches.withColumnRenamed("class", "hub").alias("b"), "hub").where(_may_link())
+    hubs = hubs.select(F.col("class").alias("a"), F.col("hub").alias("b"))
     links = _linked(hubs, documents, firsts)
     groups = components(links, "a", "b").select(F.col("id").alias("class"), "component")
 
-    apart = shared.drop("low", "high").join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
-    mixed = apart.groupBy("token").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select("token")
-    apart = durable(apart.join(mixed, "token"))
-    others = apart.groupBy("token", "component").agg(F.min("n").alias("least"), F.max("n").alias("most")).withColumnRenamed("component", "other")
-    fits = (F.col("least") * PERCENT <= F.col("n") * 100) & (F.col("most") * 100 >= F.col("n") * PERCENT)
-    left = apart.join(others, "token").where((F.col("component") < F.col("other")) & fits)
-    left = left.select("token", "other", F.col("class").alias("a"), F.col("n").alias("n_a"), F.col("depth").alias("l_a"))
-    right = apart.select("token", F.col("component").alias("other"), F.col("class").alias("b"), F.col("n").alias("n_b"), F.col("depth").alias("l_b"))
-    pairs = left.join(right, ["token", "other"]).where(f"n_a * {PERCENT} <= n_b * 100 and n_b * {PERCENT} <= n_a * 100")
-    pairs = pairs.groupBy("a", "b").agg(F.count("*").alias("common"), F.min(F.least("l_a", "l_b")).alias("l")).where("common >= l")
+    apart = prefixes.join(groups, "class", "left").withColumn("component", F.coalesce("component", "class"))
+    # Every pair of different groups has a set outside the token's largest group.
+    sizes = apart.groupBy("token", "component").count().groupBy("token")
+    sizes = sizes.agg(F.max_by("component", "count").alias("main"), F.sum("count").alias("rows"), F.count("*").alias("groups")).where("groups > 1")
+    places = F.ceil(F.col("rows") / TOGETHER).cast("int")
+    apart = durable(apart.join(sizes.select("token", "main", places.alias("places")), "token"))
+    apart = apart.join(sketches.drop("n"), "class")
+    left = apart.where("component <> main").withColumn("place", F.pmod(F.xxhash64("class"), "places").cast("int")).alias("a")
+    right = apart.withColumn("place", F.explode(F.sequence(F.lit(0), F.col("places") - 1))).alias("b")
+    fits = f"a.n <= b.n and a.short and b.n * {PERCENT} <= a.n * 100 or b.n < a.n and b.short and a.n * {PERCENT} <= b.n * 100"
+    pairs = left.join(right, ["token", "place"]).where(F.col("a.component") != F.col("b.component")).where(fits).where(_may_link())
+    # A pair outside the largest group is met from both sides.
+    pairs = pairs.groupBy(F.col("a.class").alias("a"), F.col("b.class").alias("b"))
+    pairs = pairs.agg(F.count("*").alias("common"), F.min(F.least("a.depth", "b.depth")).alias("l")).where("common >= l")
     links = links.unionByName(_linked(pairs, documents, firsts))
 
     groups = components(links, "a", "b").select(F.col("id").alias("class"), "component")
