@@ -32,6 +32,9 @@ FREQUENT, SPREAD = 8, 16
 SKETCH = 8
 #: Rows of a token that meet in one place.
 TOGETHER = 2000
+#: Up to this number of pairs, the list of sets to compare (some 100 bytes a pair) goes to the texts;
+#: beyond it, texts are shuffled to the list.
+LISTED_PAIRS = 500_000
 #: Partners of a class that meet in one place.
 MEETING = 256
 _PLACE = mix64(np.arange(1, WORDS + 2, dtype=np.uint64)) | np.uint64(1)
@@ -73,9 +76,10 @@ def _sketches(row: np.ndarray, hashes: np.ndarray, rows: int) -> pa.Array:
 
 
 def _may_link() -> Column:
-    """False only where the sketches of ``a`` and ``b`` differ in more bits than similar sets differ in shingles."""
+    """False only where ``a`` and ``b`` differ too much in size, or in more bits of their sketches than similar sets in shingles."""
     differ = sum((F.bit_count(F.col("a.sketch")[i].bitwiseXOR(F.col("b.sketch")[i])) for i in range(SKETCH)), F.lit(0))
-    return differ * (100 + PERCENT) <= (F.col("a.n") + F.col("b.n")) * (100 - PERCENT)
+    sizes = F.least("a.n", "b.n") * 100 >= F.greatest("a.n", "b.n") * PERCENT
+    return sizes & (differ * (100 + PERCENT) <= (F.col("a.n") + F.col("b.n")) * (100 - PERCENT))
 
 
 def _profile(documents: DataFrame) -> DataFrame:
@@ -111,12 +115,13 @@ def _prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
 
     ``short`` marks the leading ones, of which the smaller set of a similar pair must share l.
     ``spread`` deals the rows of frequent tokens over several groups; it is null for others.
+    Each task gives a class once, so rows of copies may repeat as often as there are tasks.
     """
     shared = texts.sparkSession.sparkContext.broadcast(counts)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = shared.value
-        usual = np.median(counts)
+        usual, given = np.median(counts), np.zeros(0, np.int64)
         for batch in batches:
             for _, offsets, data in text_chunks(batch.column(0)):
                 row, hashes = shingles(offsets, data)
@@ -135,6 +140,11 @@ def _prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
                 inside = place < (size - need + depth)[row]
                 # Similar sets share 2p / (100 + p) of the smaller one, and p percent of the larger.
                 short = place < (size - -(-2 * PERCENT * size // (100 + PERCENT)) + depth)[row]
+                new = np.zeros(len(cls), bool)
+                new[np.unique(cls, return_index=True)[1]] = True
+                new &= ~np.isin(cls, given)
+                given = np.concatenate([given, cls[new]])
+                inside &= new[row]
                 at = row[inside]
                 columns = [pa.array(x, pa.int64()) for x in (hashes[inside].view(np.int64), cls[at])]
                 columns += [pa.array(x, pa.int32()) for x in (size[at], depth[at])]
@@ -148,8 +158,9 @@ def _prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
 def _met(prefixes: DataFrame) -> DataFrame:
     """The rows of tokens that several classes may share; most tokens stand in one text and go here."""
     group = Window.partitionBy("token", "spread")
-    shared = prefixes.select("*", F.count("*").over(group).alias("rows"), F.bool_or("short").over(group).alias("any_short"))
-    return shared.where("(rows > 1 and any_short) or spread is not null").drop("rows", "any_short", "spread")
+    shared = prefixes.select("*", *(f("class").over(group).alias(name) for f, name in ((F.min, "low"), (F.max, "high"))), F.bool_or("short").over(group).alias("any_short"))
+    shared = shared.where("(low < high and any_short) or spread is not null").dropDuplicates(["token", "spread", "class"])
+    return shared.drop("low", "high", "any_short", "spread")
 
 
 def _packed(hashes: np.ndarray) -> bytes:
@@ -180,6 +191,8 @@ def _linked(pairs: DataFrame, documents: DataFrame, firsts: DataFrame) -> DataFr
     hosts = guests.select("host", F.col("host").alias("class"), "place").distinct()
     visits = guests.unionByName(hosts).groupBy("class").agg(F.collect_list(F.struct("host", "place")).alias("visits"))
     visits = visits.join(firsts, "class").select("doc_id", "class", "visits")
+    if pairs.count() <= LISTED_PAIRS:
+        visits = F.broadcast(visits)
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -232,12 +245,14 @@ def jaccard_components(documents: DataFrame) -> DataFrame:
 
     sets = profile.where("n > 0").groupBy("class").agg(F.min("doc_id").alias("doc_id"), F.first("n").alias("n"), F.first("sketch").alias("sketch"))
     sets = durable(sets)
-    firsts, sketches = sets.select("class", "doc_id"), sets.select("class", "n", "sketch")
-    prefixes = durable(_met(_prefixes(documents.join(firsts.select("doc_id"), "doc_id", "left_semi"), counts)))
+    firsts, sketches = sets.select("class", "doc_id"), sets.where("doc_id is not null").select("class", "n", "sketch")
+    prefixes = durable(_met(_prefixes(documents, counts)))
     tokens = prefixes.groupBy("token").agg(F.min("class").alias("low"), F.max("class").alias("high")).where("low < high")
 
     # The partner with which a class shares most, among the first and last class of its tokens.
-    hubs = prefixes.join(tokens, "token").select("class", F.explode(F.array("low", "high")).alias("hub")).where("class <> hub").groupBy("class", "hub").count()
+    hubs = prefixes.join(tokens, "token").select("class", "depth", F.explode(F.array("low", "high")).alias("hub")).where("class <> hub")
+    # Pairs with little in common are left to the comparison of all pairs below.
+    hubs = hubs.groupBy("class", "hub").agg(F.count("*").alias("count"), F.first("depth").alias("depth")).where("count >= depth")
     hubs = hubs.groupBy("class").agg(F.max(F.struct("count", "hub")).alias("best")).select("class", "best.hub")
     hubs = hubs.join(sketches.alias("a"), "class").join(sketches.withColumnRenamed("class", "hub").alias("b"), "hub").where(_may_link())
     hubs = hubs.select(F.col("class").alias("a"), F.col("hub").alias("b"))

@@ -47,6 +47,14 @@ def test_near_copies_match_brute_force(spark, texts):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_near_copies_with_missing_and_repeated_ids(spark):
+    words = [f"w{i}" for i in range(200)]
+    near = [" ".join(words[:k] + ["other"] + words[k + 1 :]) for k in (0, 50, 199)]
+    rows = [(1, " ".join(words)), (2, near[0]), (2, "a text of its own stands here"), (None, near[1]), (None, near[2]), (3, near[0])]
+    found = jaccard_components(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r.doc_id or 0, r.component_id or 0) for r in found) == [(0, 0), (0, 0), (1, 1), (2, 1), (2, 2), (3, 1)]
+
+
 def test_repeats_match_brute_force(spark, texts):
     data = [(t or "").encode() for t in texts]
     seen = Counter(d[i : i + 400] for d in data for i in range(len(d) - 399))
