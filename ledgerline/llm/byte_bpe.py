@@ -14,9 +14,13 @@ import json
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import pairwise
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
@@ -24,9 +28,12 @@ from pyspark.sql.pandas.types import to_arrow_type
 
 #: The split pattern of the byte-level vocabulary, as its tokenizer states it.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-#: A space beside other white space or at the end: only then does a piece reach past the space.
-_WIDE_SPACE = re.compile(r"\s | (?:\s|$)|[\x1c-\x1f]")
-REMEMBERED = 400_000
+#: Pieces that a codec remembers, about, and the length up to which it does.
+REMEMBERED, REMEMBERED_LENGTH = 400_000, 100
+#: Characters of text that are encoded together, about.
+TOGETHER = 1 << 19
+#: Fragments merged side by side, and the longest of them.
+ABREAST, SHORT = 4096, 64
 
 
 def byte_letters() -> dict[str, int]:
@@ -39,6 +46,14 @@ def byte_letters() -> dict[str, int]:
     return {chr(b): b for b in own} | {chr(256 + i): b for i, b in enumerate(rest)}
 
 
+class Chunk(NamedTuple):
+    """A piece of text or a special token: its ids, the ids as text and the bytes that they stand for."""
+
+    ids: tuple[int, ...]
+    listed: str
+    data: bytes
+
+
 class ByteBpe:
     def __init__(self, definition: str):
         spec, letter = json.loads(definition), byte_letters()
@@ -52,40 +67,69 @@ class ByteBpe:
                 self.single[letter[token]] = i
         pairs = (m.split(" ") if isinstance(m, str) else m for m in spec["model"]["merges"])
         self.merges = {(vocab[a], vocab[b]): (rank, vocab[a + b]) for rank, (a, b) in enumerate(pairs)}
+        #: The same merges by rank, with a number for each pair in ascending order to find them by.
+        left, right, self.merged = (np.array(x, np.int64) for x in zip(*((a, b, new) for (a, b), (_, new) in self.merges.items())))
+        keys = left << 32 | right
+        self.rank_of = np.argsort(keys)
+        self.keys = keys[self.rank_of]
         self.inside = np.zeros((256, 256), bool)
         for token in vocab:
             b = np.frombuffer(raw(token), np.uint8)
             self.inside[b[:-1], b[1:]] = True
         self.pieces = regex.compile(PATTERN).findall
         self.stops = re.compile("(" + "|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
-        self.known: dict[str, tuple[int, ...]] = {}
-        self.known_chunks: dict[str, tuple[int, ...]] = {}
-
-    def fragments(self, piece: bytes) -> Iterator[bytes]:
-        """The piece, cut wherever two neighbouring bytes stand inside no token."""
-        b, at = np.frombuffer(piece, np.uint8), 0
-        for cut in np.flatnonzero(~self.inside[b[:-1], b[1:]]) + 1:
-            yield piece[at:cut]
-            at = cut
-        yield piece[at:]
-
-    def merge(self, fragment: bytes) -> list[int]:
-        """Merge the pair of lowest rank, the leftmost first, until no pair can be merged."""
-        ids = [self.single[b] for b in fragment]
-        if len(ids) > 100:
-            return self._merge_long(ids)
-        get = self.merges.get
-        ranks = [get(p) for p in zip(ids, ids[1:])]
-        while found := [r for r in ranks if r]:
-            best = min(found)
-            i = ranks.index(best)
-            ids[i : i + 2] = [best[1]]
-            del ranks[i]
-            if i:
-                ranks[i - 1] = get((ids[i - 1], ids[i]))
-            if i < len(ranks):
-                ranks[i] = get((ids[i], ids[i + 1]))
-        return ids
+        self.known: dict[str, Chunk] = {}
+
+    def fragments(self, pieces: list[bytes]) -> tuple[list[bytes], np.ndarray]:
+        """All pieces, cut wherever two neighbouring bytes stand inside no token, and the number of fragments of each."""
+        data, ends = b"".join(pieces), np.cumsum([len(x) for x in pieces])
+        b = np.frombuffer(data, np.uint8)
+        cut = np.ones(len(b) + 1, bool)
+        cut[1:-1] = ~self.inside[b[:-1], b[1:]]
+        cut[ends] = True
+        at = np.flatnonzero(cut)
+        counts = np.diff(np.searchsorted(at, ends), prepend=0)
+        return [data[i:j] for i, j in zip(at[:-1].tolist(), at[1:].tolist())], counts
+
+    def _ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """The rank of each pair of ids, or the number of merges where there is none."""
+        keys = left << 32 | right
+        at = np.minimum(np.searchsorted(self.keys, keys), len(self.keys) - 1)
+        return np.where(self.keys[at] == keys, self.rank_of[at], len(self.keys))
+
+    def merge(self, fragments: list[bytes]) -> dict[bytes, list[int]]:
+        """Merge in each fragment the pair of lowest rank, the leftmost first, until no pair can be merged."""
+        short = sorted({f for f in fragments if len(f) <= SHORT}, key=len)
+        out = {f: self._merge_long([self.single[b] for b in f]) for f in set(fragments) if len(f) > SHORT}
+        single, none = np.array(self.single, np.int64), len(self.keys)
+        for k in range(0, len(short), ABREAST):
+            block = short[k : k + ABREAST]
+            width = len(block[-1]) + 1
+            size = np.array([len(f) for f in block])
+            ids = single[np.frombuffer(b"".join(f.ljust(width, b"\0") for f in block), np.uint8)].reshape(-1, width)
+            column = np.arange(width)
+            ids[column >= size[:, None]] = -1
+            ranks = np.full(ids.shape, none)
+            ranks[:, :-1] = np.where(ids[:, 1:] >= 0, self._ranks(ids[:, :-1], ids[:, 1:]), none)
+            rows = np.arange(len(block))
+            while len(rows):
+                best = ranks.argmin(1)
+                low = ranks[np.arange(len(rows)), best]
+                done = low == none
+                for row, merged in zip(rows[done].tolist(), ids[done].tolist()):
+                    out[block[row]] = merged[: size[row]]
+                rows, best, low, ids, ranks = rows[~done], best[~done], low[~done], ids[~done], ranks[~done]
+                # What stands right of the merged pair moves up by one.
+                move = np.minimum(column + (column > best[:, None]), width - 1)
+                ids, ranks = np.take_along_axis(ids, move, 1), np.take_along_axis(ranks, move, 1)
+                each = np.arange(len(rows))
+                ids[each, best] = self.merged[low]
+                size[rows] -= 1
+                after = ids[each, best + 1]
+                ranks[each, best] = np.where(after >= 0, self._ranks(ids[each, best], after), none)
+                inner = np.flatnonzero(best)
+                ranks[inner, best[inner] - 1] = self._ranks(ids[inner, best[inner] - 1], ids[inner, best[inner]])
+        return out
 
     def _merge_long(self, ids: list[int]) -> list[int]:
         """The same with a heap, in O(n log n)."""
@@ -107,49 +151,64 @@ class ByteBpe:
                     heapq.heappush(heap, (m[0], left, m[1], ids[left], ids[right]))
         return [x for x in ids if x >= 0]
 
-    def _piece(self, piece: str) -> tuple[int, ...]:
-        if (ids := self.known.get(piece)) is None:
-            ids = tuple(i for f in self.fragments(piece.encode()) for i in self.merge(f))
-            if len(self.known) >= REMEMBERED:
-                self.known.clear()
-            self.known[piece] = ids
-        return ids
-
-    def _chunk(self, chunk: str) -> tuple[int, ...]:
-        ids = tuple(i for piece in self.pieces(chunk) for i in self._piece(piece))
-        if len(chunk) < 100:
-            if len(self.known_chunks) >= REMEMBERED:
-                self.known_chunks.clear()
-            self.known_chunks[chunk] = ids
-        return ids
+    def _chunk(self, ids: list[int]) -> Chunk:
+        return Chunk(tuple(ids), ",".join(map(str, ids)), b"".join(map(self.bytes_of.__getitem__, ids)))
+
+    def _learn(self, new: list[str]) -> None:
+        fragments, counts = self.fragments([piece.encode() for piece in new])
+        merged, at = self.merge(fragments), 0
+        for piece, n in zip(new, counts.tolist()):
+            ids = merged[fragments[at]] if n == 1 else [i for f in fragments[at : at + n] for i in merged[f]]
+            self.known[piece] = self._chunk(ids)
+            at += n
+
+    def chunks(self, texts: list[str]) -> list[list[Chunk]]:
+        """Each text's chunks in order; the strings of special tokens become their ids.
+
+        Pieces not yet known are encoded together.
+        """
+        if not self.known or len(self.known) > REMEMBERED:
+            # The pattern makes no piece that equals a special token.
+            self.known = {token: self._chunk([i]) for token, i in self.special.items()}
+        split = []
+        for text in texts:
+            parts = self.stops.split(text) if self.stops else [text]
+            split.append([piece for part in parts for piece in ([part] if part in self.special else self.pieces(part))] if len(parts) > 1 else self.pieces(text))
+        new = list(set().union(*split).difference(self.known))
+        if new:
+            self._learn(new)
+        out = [list(map(self.known.__getitem__, pieces)) for pieces in split]
+        for piece in new:
+            if len(piece) > REMEMBERED_LENGTH:
+                del self.known[piece]
+        return out
 
     def encode(self, text: str) -> list[int]:
         """Ids of a text; the strings of special tokens become their ids."""
-        out: list[int] = []
-        for part in self.stops.split(text) if self.stops else [text]:
-            if part in self.special:
-                out.append(self.special[part])
-            elif part and _WIDE_SPACE.search(part):
-                for piece in self.pieces(part):
-                    out += self._piece(piece)
-            elif part:
-                # A lone space between two other characters always begins a piece.
-                first, *rest = part.split(" ")
-                get = self.known_chunks.get
-                for chunk in (first, *[" " + x for x in rest]):
-                    out += get(chunk) or self._chunk(chunk)
-        return out
+        return [i for chunk in self.chunks([text])[0] for i in chunk.ids]
 
     def decode(self, ids: list[int]) -> str:
         """The text of ids, special tokens included; broken UTF-8 becomes U+FFFD."""
         return b"".join(map(self.bytes_of.__getitem__, ids)).decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def codec_of(definition: str) -> ByteBpe:
+    """The codec of a tokenizer's JSON; a Python worker keeps it, with the words it knows, for its next tasks."""
+    return ByteBpe(definition)
+
+
 def encode_documents(documents: DataFrame, definition: str, results: dict[str, tuple[str, object]]) -> DataFrame:
     """Add to each row what ``results`` names: a column's type and a function of (codec, ids).
 
     A null text counts as empty.  ``definition`` is the tokenizer's JSON.
     """
+    of_ids = lambda f: lambda codec, chunks: f(codec, [i for chunk in chunks for i in chunk.ids])
+    return encode_chunks(documents, definition, {name: (kind, of_ids(f)) for name, (kind, f) in results.items()})
+
+
+def encode_chunks(documents: DataFrame, definition: str, results: dict[str, tuple[str, object]]) -> DataFrame:
+    """The same with functions of (codec, chunks), which can use what the codec remembers of each chunk."""
     shared = documents.sparkSession.sparkContext.broadcast(definition)
     schema = T.StructType([f for f in documents.schema if f.name not in results])
     for name, (kind, _) in results.items():
@@ -159,16 +218,15 @@ def encode_documents(documents: DataFrame, definition: str, results: dict[str, t
     kinds = [to_arrow_type(schema[name].dataType) for name in results]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = ByteBpe(shared.value)
+        codec = codec_of(shared.value)
         for batch in batches:
-            for k in range(0, len(batch), 1000):
-                part = batch.slice(k, 1000)
-                made: list[list] = [[] for _ in results]
-                for text in part.column(at):
-                    ids = codec.encode(text.as_py() or "")
-                    for column, (_, f) in zip(made, results.values()):
-                        column.append(f(codec, ids))
-                yield pa.RecordBatch.from_arrays([*map(part.column, places), *map(pa.array, made, kinds)], names)
+            sizes = pc.cumulative_sum(pc.fill_null(pc.utf8_length(batch.column(at)), 0)).to_numpy()
+            edges = np.flatnonzero(np.diff(sizes // TOGETHER, prepend=0)).tolist()
+            for a, b in pairwise(sorted({0, *edges, len(batch)})):
+                part = batch.slice(a, b - a)
+                rows = codec.chunks([text or "" for text in part.column(at).to_pylist()])
+                made = [pa.array([f(codec, row) for row in rows], kind) for (_, f), kind in zip(results.values(), kinds)]
+                yield pa.RecordBatch.from_arrays([*map(part.column, places), *made], names)
 
     return documents.mapInArrow(run, schema)
 
@@ -177,6 +235,11 @@ def sha256(text: str) -> str:
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def decoded(chunks: list[Chunk]) -> str:
+    """The text of all ids of the chunks; broken UTF-8 becomes U+FFFD."""
+    return b"".join([chunk.data for chunk in chunks]).decode("utf-8", "replace")
+
+
 def definition_of(tokenizer: str | None = None) -> str:
     """The JSON of a tokenizer file, by default the byte-level one in $TOKENIZER_DIR."""
     with open(tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as f:
@@ -187,8 +250,8 @@ def encoding_digests(spark, folder: str, tokenizer: str | None = None) -> DataFr
     """Encode and decode every document: its number of ids, and digests of the ids and of the decoded text."""
     documents = spark.read.parquet(f"{folder}/documents.parquet").select("doc_id", "text")
     results = {
-        "n_tokens": ("long", lambda codec, ids: len(ids)),
-        "ids_sha256": ("string", lambda codec, ids: sha256(",".join(map(str, ids)))),
-        "decoded_sha256": ("string", lambda codec, ids: sha256(codec.decode(ids))),
+        "n_tokens": ("long", lambda codec, chunks: sum([len(chunk.ids) for chunk in chunks])),
+        "ids_sha256": ("string", lambda codec, chunks: sha256(",".join([chunk.listed for chunk in chunks]))),
+        "decoded_sha256": ("string", lambda codec, chunks: sha256(decoded(chunks))),
     }
-    return encode_documents(documents, definition_of(tokenizer), results).drop("text")
+    return encode_chunks(documents, definition_of(tokenizer), results).drop("text")
