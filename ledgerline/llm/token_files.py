@@ -12,10 +12,14 @@ The values are stored uncompressed, so a memory map gives sequence i as a view.
 
 from __future__ import annotations
 
+import json
 import os
+import re
+import struct
 import uuid
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -28,8 +32,14 @@ from ledgerline.sources.lake import shared_root
 
 SEQUENCE_LENGTH = 2048
 SEQUENCES_PER_BATCH = 512
-#: Words whose ids a task remembers.
-REMEMBERED_WORDS = 400_000
+#: Words whose ids a Python worker remembers, about.
+REMEMBERED_WORDS = 600_000
+#: Documents encoded together.
+TOGETHER = 100
+#: The split pattern of the lower-case word vocabulary, as its tokenizer states it.
+PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+#: Letters and marks after them, which that pattern parts wherever they stand between white space.
+_LETTERS_AND_MARKS = re.compile(r"([A-Za-z]+)([!-/:-@\[-`{-~]*)")
 #: Controls that Python's split() takes for white space and tokenizers do not.
 _ODD_SPACES = ("\x1c", "\x1d", "\x1e", "\x1f")
 
@@ -45,22 +55,38 @@ class WordEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.known: dict[str, bytes] = {}
+        spec = json.loads(definition)
+        lowered = {"type": "Lowercase"} in (spec.get("normalizer") or {}).get("normalizers", [])
+        steps = (spec.get("pre_tokenizer") or {}).get("pretokenizers", [])
+        self.parts_marks = lowered and any(x.get("pattern") == {"Regex": PATTERN} for x in steps)
 
     def _encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
-
-    def __call__(self, text: str) -> bytes:
-        """The ids as little-endian unsigned 32-bit integers."""
-        if any(c in text for c in _ODD_SPACES):
-            return self._encode([text])[0]
-        words = text.split()
-        missing = [w for w in dict.fromkeys(words) if w not in self.known]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in [x.ids for x in found]]
+
+    def _parts(self, word: str) -> tuple[str, ...]:
+        """What of a word can be encoded apart, in the case that the vocabulary knows."""
+        found = _LETTERS_AND_MARKS.fullmatch(word) if self.parts_marks else None
+        return (found[1].lower(), found[2]) if found else (word,)
+
+    def __call__(self, texts: list[str]) -> list[bytes]:
+        """The ids of each text as little-endian unsigned 32-bit integers."""
+        if len(self.known) > REMEMBERED_WORDS:
+            self.known = {}
+        known, whole = self.known, {t for t in texts if any(c in t for c in _ODD_SPACES)}
+        split = [[] if t in whole else t.split() for t in texts]
+        parts = {word: self._parts(word) for word in set().union(*split).difference(known)}
+        missing = list({x for found in parts.values() for x in found}.difference(known))
         if missing:
-            if len(self.known) + len(missing) > REMEMBERED_WORDS:
-                self.known = {w: self.known[w] for w in set(words) if w in self.known}
-            self.known.update(zip(missing, self._encode(missing)))
-        return b"".join(map(self.known.__getitem__, words))
+            known.update(zip(missing, self._encode(missing)))
+        known.update([(word, b"".join([known[x] for x in found])) for word, found in parts.items()])
+        return [self._encode([t])[0] if t in whole else b"".join(map(known.__getitem__, words)) for t, words in zip(texts, split)]
+
+
+@lru_cache(maxsize=1)
+def encoder_of(definition: str) -> WordEncoder:
+    """The encoder of a tokenizer's JSON; a Python worker keeps it, with the words it knows, for its next tasks."""
+    return WordEncoder(definition)
 
 
 class SequenceWriter:
@@ -150,13 +176,15 @@ def write_token_files(documents: DataFrame, definition: str, folder: str, end_id
     shared = documents.sparkSession.sparkContext.broadcast(definition)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode, out, part = WordEncoder(shared.value), None, TaskContext.get().partitionId()
+        encode, out, part = encoder_of(shared.value), None, TaskContext.get().partitionId()
         dtype = "<u2" if max(encode.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4"
         name, end = f"{part:06d}-{uuid.uuid4().hex[:8]}", np.array([end_id], "<u4").tobytes()
         for batch in batches:
-            for doc_id, text in zip(batch.column(0), batch.column(1)):
+            for k in range(0, len(batch), TOGETHER):
+                doc_ids, texts = (x.to_pylist() for x in batch.slice(k, TOGETHER).columns)
                 out = out or SequenceWriter(folder, name, dtype, length)
-                out.add(doc_id.as_py(), np.frombuffer(encode(text.as_py() or "") + end, "<u4"))
+                for doc_id, ids in zip(doc_ids, encode([text or "" for text in texts])):
+                    out.add(doc_id, np.frombuffer(ids + end, "<u4"))
         if out:
             out.close()
             yield pa.RecordBatch.from_pydict({"part": [part], "path": [f"{folder}/{name}"], "n_tokens": [out.total]})
