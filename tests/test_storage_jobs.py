@@ -14,6 +14,7 @@ from ledgerline.sources.bronze import BronzeStore
 from ledgerline.sources.lake import Lake
 from ledgerline.sources.quarantine import QuarantineStore
 from ledgerline.sources.raw_store import RawStore
+from ledgerline.streaming.jobs import AlertStore
 
 
 def rows(frame):
@@ -170,3 +171,13 @@ def test_erasure_leaves_no_row_in_any_file(spark, small_dir):
         text = F.to_json(F.struct("*"))
         assert stored.where(text.contains(customer) | text.contains(pseudonym)).isEmpty()
     assert set(storage.erase_customers(p, gone).values()) == {0}
+
+
+def test_idle_averages_take_one_file_a_day_and_alerts_cross_midnight(spark):
+    store = AlertStore(Lake.create(spark, "idle_files"))
+    averages = "select concat('host-', id % 50) instance_id, timestamp'{}' + make_interval(0, 0, 0, 0, 0, 5 * int(id / 50)) period_start, 1.0D avg_cpu, {}L batch_id from range(0, {}, 1, 4)"
+    store.update(spark.sql(averages.format("2025-03-01 23:50:00", 0, 100)), "samples/0")
+    store.update(spark.sql(averages.format("2025-03-02 00:00:00", 1, 50)), "samples/1")
+    found = store.read().groupBy("period_start").count().collect()
+    assert sorted((str(r.period_start), r["count"]) for r in found) == [("2025-03-01 23:55:00", 50), ("2025-03-02 00:00:00", 50)]
+    assert len(spark.read.parquet(store.periods.root).inputFiles()) == 2
