@@ -10,6 +10,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from ledgerline.llm import vector_links
 from ledgerline.llm.byte_bpe import ByteBpe, definition_of
 from ledgerline.llm.mix import mix_sources, mixed_documents
 from ledgerline.llm.nearest import nearest
@@ -137,6 +138,27 @@ def test_vectors_of_each_length_are_compared(spark):
     assert found == {(i, i // 100): 10 for i, _ in rows if i < 900}
 
 
+def test_tiles_are_compared_where_they_are_kept(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "TILE", 16)
+    pairs, plans = vector_links.tile_pairs, []
+    monkeypatch.setattr(vector_links, "tile_pairs", lambda tiles: plans.append(pairs(tiles)) or plans[0])
+    draw = np.random.default_rng(6)
+    vectors = np.repeat(draw.normal(size=(60, 40)), 5, axis=0) + draw.normal(size=(300, 40)) * 0.25
+    vectors = np.concatenate([vectors, vectors[:7]]).astype(np.float32).astype(float)
+    embeddings = spark.createDataFrame([(i, x.tolist()) for i, x in enumerate(vectors)], "vec_id long, embedding array<float>")
+    found = {r.vec_id: (r.n_links, r.component_id) for r in link_vectors(embeddings).collect()}
+
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    linked = unit @ unit.T >= 0.9
+    group = np.arange(len(unit))
+    for _ in group:
+        group = np.where(linked, group, len(unit)).min(axis=1)
+    assert found == {i: (int(linked[i].sum()) - 1, int(group[i])) for i in range(len(unit))}
+    assert 0 < linked.sum() - len(unit) < 5 * len(unit)
+    plan = plans[0]._jdf.queryExecution().executedPlan().toString()
+    assert "CartesianProduct" in plan and "Exchange" not in plan
+
+
 def test_toxicity_learns_marked_words():
     # Invented texts: made-up words, of which two stand for insults.
     draw = random.Random(2)
