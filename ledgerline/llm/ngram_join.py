@@ -175,13 +175,58 @@ def _unpacked(packed: pa.Scalar) -> np.ndarray:
     return out.view(">u8").ravel().astype(np.uint64)
 
 
+def _outline(hashes: np.ndarray) -> bytes:
+    """Bits that tell where an odd number of hashes falls, two to four for each hash; a tenth or a fifth of ``_packed``."""
+    bits = max(64, 1 << (2 * len(hashes) - 1).bit_length())
+    odd = np.bincount((hashes & np.uint64(bits - 1)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(bool)).tobytes()
+
+
+def _least_difference(a: pa.Scalar, b: pa.Scalar) -> int:
+    """A number of hashes that at least stand in only one of the sets with these outlines."""
+    a, b = sorted((np.frombuffer(x.as_buffer(), np.uint8) for x in (a, b)), key=len)
+    while len(b) > len(a):
+        b = b[: len(b) // 2] ^ b[len(b) // 2 :]
+    return int(np.bitwise_count(a ^ b).sum())
+
+
+def _resembling(pairs: DataFrame, documents: DataFrame, named: DataFrame) -> DataFrame:
+    """The pairs ``a, b`` without those whose outlines differ in more places than similar sets may.
+
+    ``named`` gives the ``doc_id`` of each ``class``.
+    """
+
+    def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for at, offsets, data in text_chunks(batch.column(1)):
+                row, hashes = shingles(offsets, data)
+                first, size, cls = _classes(row, hashes, len(offsets) - 1)
+                outline = pa.array([_outline(hashes[a:b]) for a, b in zip(first, first[1:])], pa.binary())
+                own = pa.array(cls == batch.column(0).slice(at, len(cls)).to_numpy())
+                yield pa.RecordBatch.from_arrays([pa.array(cls), pa.array(size), outline], ["class", "n", "outline"]).filter(own)
+
+    def resemble(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            most = (batch.column(2).to_numpy() + batch.column(3).to_numpy()) * (100 - PERCENT)
+            differ = np.array([_least_difference(a, b) for a, b in zip(batch.column(4), batch.column(5))], np.int64)
+            yield batch.select([0, 1]).filter(pa.array(differ * (100 + PERCENT) <= most))
+
+    found = documents.join(named, "doc_id").select("class", "text").mapInArrow(outlines, "class long, n long, outline binary")
+    found = durable(found.dropDuplicates(["class"]))
+    both = pairs.join(found.toDF("a", "n_a", "outline_a"), "a").join(found.toDF("b", "n_b", "outline_b"), "b")
+    return durable(both.select("a", "b", "n_a", "n_b", "outline_a", "outline_b").mapInArrow(resemble, "a long, b long"))
+
+
 def _linked(pairs: DataFrame, documents: DataFrame, firsts: DataFrame) -> DataFrame:
     """Those of the pairs ``a, b`` of classes whose sets are similar enough.
 
+    Outlines of the sets are compared first, so that only sets which may be similar travel.
     Of each pair, the class with more pairs stays and the other's set travels to it.  So a set is
     sent to few places, and that of a busy class once for every ``MEETING`` of its partners.
     """
     pairs = durable(pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    named = pairs.select(F.explode(F.array("a", "b")).alias("class")).distinct().join(firsts, "class")
+    pairs = _resembling(pairs, documents, F.broadcast(named) if pairs.count() <= LISTED_PAIRS else named)
     busy = pairs.select(F.explode(F.array("a", "b")).alias("class")).groupBy("class").agg(F.count("*").alias("pairs"))
     ranked = pairs.join(busy.toDF("a", "pairs_a"), "a").join(busy.toDF("b", "pairs_b"), "b")
     stays = F.col("pairs_a") > F.col("pairs_b")

@@ -8,9 +8,10 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ledgerline.llm import vector_links
+from ledgerline.llm import ngram_join, vector_links
 from ledgerline.llm.byte_bpe import ByteBpe, definition_of
 from ledgerline.llm.mix import mix_sources, mixed_documents
 from ledgerline.llm.nearest import nearest
@@ -48,6 +49,17 @@ def test_near_copies_match_brute_force(spark, texts):
     assert found == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_outlines_tell_long_texts_apart():
+    draw = np.random.default_rng(7)
+    for sizes, shared, similar in [((3000, 2500), 1500, False), ((3000, 2500), 2400, True), ((4200, 4000), 2800, False), ((40, 31), 31, True), ((1, 1), 0, False)]:
+        hashes = np.unique(draw.integers(0, 1 << 63, sum(sizes), np.uint64))
+        sets = hashes[: sizes[0]], hashes[sizes[0] - shared : sum(sizes) - shared]
+        a, b = (pa.scalar(ngram_join._outline(x), pa.binary()) for x in sets)
+        least = ngram_join._least_difference(a, b)
+        assert least <= sum(sizes) - 2 * shared
+        assert (7 * least <= sum(sizes)) == similar
+
+
 def test_near_copies_with_missing_and_repeated_ids(spark):
     words = [f"w{i}" for i in range(200)]
     near = [" ".join(words[:k] + ["other"] + words[k + 1 :]) for k in (0, 50, 199)]
@@ -165,8 +177,6 @@ def test_toxicity_learns_marked_words():
     make = lambda bad: " ".join([f"w{draw.randrange(300)}" for _ in range(60)] + ["blorg", "snarf"] * bad)
     labels = [i % 4 == 0 for i in range(400)]
     model = ToxicityModel().fit([make(x) for x in labels[:300]], labels[:300])
-    import pyarrow as pa
-
     scores = model.score(pa.array([make(x) for x in labels[300:]] + [None, ""]))
     assert sum((s >= 0.5) == x for s, x in zip(scores, labels[300:])) >= 95
     assert ((0 <= scores) & (scores <= 1)).all()
