@@ -23,6 +23,8 @@ NEIGHBOURS = 10
 #: Vectors on which tree and number of visits are fitted at most; all vectors are indexed.
 SAMPLE = 20_000
 BRANCHES, LEAF, RECALL, TRIALS = 8, 128, 0.97, 300
+#: Neighbours that a task gathers before it keeps only the nearest of each query, about.
+TOGETHER = 1 << 20
 
 
 def squares(a: np.ndarray, b: np.ndarray) -> np.ndarray:
@@ -92,6 +94,42 @@ class KMeansTree:
         return int(np.quantile(needed, RECALL, method="higher")) if needed else self.leaves
 
 
+def _closest(found: list[tuple[np.ndarray, ...]], k: int) -> pa.RecordBatch:
+    """The ``k`` nearest of each query among pieces of (query ids, ids, distances); ties go to the smaller id."""
+    query, ids, far = (np.concatenate(x) for x in zip(*found))
+    order = np.lexsort((ids, far, query))
+    ranked = query[order]
+    order = order[np.arange(len(order)) - np.searchsorted(ranked, ranked) < k]
+    return pa.RecordBatch.from_arrays([pa.array(x[order]) for x in (query, ids, far)], ["query_id", "vec_id", "score"])
+
+
+def _search(k: int):
+    """Compares blocks of vectors with the blocks of queries beside them; a task gives each query's ``k`` nearest once."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found, size = [], 0
+        for batch in batches:
+            for row in zip(*batch.columns):
+                (ids, x), (asking, q) = unpack(*row[:2]), unpack(*row[2:])
+                far = squares(q, x)
+                far[asking[:, None] == ids] = np.inf
+                slack = 1e-9 * (1 + (q * q).sum(1) + (x * x).sum(1).max())
+                limit = np.partition(far, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1] + slack
+                query, near = np.nonzero((far <= limit[:, None]) & np.isfinite(far))
+                found.append((asking[query], ids[near], np.sqrt(((x[near] - q[query]) ** 2).sum(1))))
+                size += len(near)
+                if size > TOGETHER:
+                    least = _closest(found, k)
+                    found, size = [tuple(c.to_numpy() for c in least.columns)], len(least)
+                    if size > TOGETHER // 2:
+                        yield least
+                        found, size = [], 0
+        if found:
+            yield _closest(found, k)
+
+    return run
+
+
 def nearest(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> DataFrame:
     """The ``k`` nearest rows of ``embeddings(vec_id, embedding)`` found for each row of ``queries``.
 
@@ -146,25 +184,10 @@ def nearest(embeddings: DataFrame, queries: DataFrame, k: int = NEIGHBOURS) -> D
                     rows = alike.take(pa.array(np.repeat(np.arange(len(met)), [len(m) for m in met]) + at))
                     yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(met) + first), *(c.take(rows) for c in batch.columns)], ["grp", "id", "vector"])
 
-    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for row in zip(*batch.columns):
-                (ids, x), (asking, q) = unpack(*row[:2]), unpack(*row[2:])
-                far, found = squares(q, x), []
-                far[asking[:, None] == ids] = np.inf
-                slack = 1e-9 * (1 + (q * q).sum(1) + (x * x).sum(1).max())
-                limit = np.partition(far, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1] + slack
-                for n, query in enumerate(asking):
-                    near = np.flatnonzero((far[n] <= limit[n]) & np.isfinite(far[n]))
-                    exact = np.sqrt(((x[near] - q[n]) ** 2).sum(1))
-                    found += [(query, ids[near[i]], exact[i]) for i in np.lexsort((ids[near], exact))[:k]]
-                if found:
-                    yield pa.RecordBatch.from_arrays([pa.array(np.array(c)) for c in zip(*found)], ["query_id", "vec_id", "score"])
-
     kind = "grp long, id long, vector array<float>"
     filed = blocks(points.mapInArrow(file, kind), 1024)
     sought = blocks(asked.mapInArrow(seek, kind), 256, 4).toDF("grp", "ids_b", "vectors_b")
-    found = filed.join(sought, "grp").select("ids", "vectors", "ids_b", "vectors_b").mapInArrow(search, "query_id long, vec_id long, score double")
+    found = filed.join(sought, "grp").select("ids", "vectors", "ids_b", "vectors_b").mapInArrow(_search(k), "query_id long, vec_id long, score double")
     ranked = found.withColumn("rank", F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id")))
     return durable(ranked.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score"))
 

@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
+from ledgerline.llm import nearest as nearest_module
 from ledgerline.llm import ngram_join, vector_links
 from ledgerline.llm.byte_bpe import ByteBpe, definition_of
 from ledgerline.llm.mix import mix_sources, mixed_documents
@@ -140,6 +141,21 @@ def test_outliers_get_all_neighbours(spark):
     assert [i for i in range(len(rows)) if found.get(i) != 10] == []
 
 
+@pytest.mark.parametrize("together", [1 << 20, 50, 4])
+def test_search_gives_the_nearest_of_all_blocks(monkeypatch, together):
+    monkeypatch.setattr(nearest_module, "TOGETHER", together)
+    draw = np.random.default_rng(8)
+    points, queries = draw.integers(0, 4, (40, 3)).astype(float), draw.normal(size=(6, 3))
+    packed = [pa.array([x[at : at + 8].tobytes() for at in range(0, 40, 8)], pa.binary()) for x in (np.arange(40), points)]
+    asked = [pa.array([x.tobytes()] * 5, pa.binary()) for x in (np.arange(6), queries)]
+    rows = [r for batch in nearest_module._search(3)([pa.RecordBatch.from_arrays([*packed, *asked], list("abcd"))]) for r in zip(*batch.to_pydict().values())]
+    far = np.sqrt(((queries[:, None] - points) ** 2).sum(2))
+    expected = [(q, i) for q in range(6) for i in sorted(set(range(40)) - {q}, key=lambda i: (far[q, i], i))[:3]]
+    best = sorted(rows, key=lambda r: (r[0], r[2], r[1]))
+    assert [r[:2] for q in range(6) for r in [x for x in best if x[0] == q][:3]] == expected
+    assert together < 50 or len(rows) == len(expected)
+
+
 def test_vectors_of_each_length_are_compared(spark):
     draw = np.random.default_rng(4)
     rows = [(100 * n + i, (x * (1 + i)).tolist()) for n in (3, 5) for x in [draw.normal(size=n)] for i in range(12)] + [(900, [1.0] * 9), (901, None)]
