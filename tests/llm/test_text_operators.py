@@ -5,6 +5,7 @@ import json
 import os
 import random
 import re
+import tracemalloc
 from collections import Counter
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 import pytest
 
 from ledgerline.llm import nearest as nearest_module
-from ledgerline.llm import ngram_join, vector_links
+from ledgerline.llm import ngram_join, repeats, vector_links
 from ledgerline.llm.byte_bpe import ByteBpe, definition_of
 from ledgerline.llm.mix import mix_sources, mixed_documents
 from ledgerline.llm.nearest import nearest
@@ -82,6 +83,19 @@ def test_repeats_match_brute_force(spark, texts):
         assert (row.n_removed, hashlib.sha256(row.kept).digest()) == (len(gone), hashlib.sha256(kept).digest())
 
 
+def test_passages_take_little_memory():
+    # Invented words, enough to fill many chunks.
+    draw = np.random.default_rng(10)
+    texts = pa.array([" ".join(map(str, draw.integers(0, 1 << 40, 150))) for _ in range(2000)])
+    batch = pa.RecordBatch.from_arrays([pa.array(range(2000)), texts], ["key", "text"])
+    tracemalloc.start()
+    try:
+        assert sum(map(len, repeats._anchors(iter([batch])))) > 2000
+        assert tracemalloc.get_traced_memory()[1] < 64 << 20
+    finally:
+        tracemalloc.stop()
+
+
 def test_empty_tables(spark):
     nothing = spark.createDataFrame([], "doc_id long, text string")
     assert jaccard_components(nothing).count() == 0
