@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ledgerline.llm.common import components, durable, lower_ascii, mix64, prefix_hashes, span_hashes, text_chunks, word_spans
+from ledgerline.llm.common import SMALL_CHUNK_BYTES, components, durable, lower_ascii, mix64, prefix_hashes, span_hashes, text_chunks, word_spans
 
 WORDS, PERCENT = 5, 75
 #: Counters over which all shingles are counted; they only order shingles, so results don't depend on them.
@@ -88,7 +88,7 @@ def _profile(documents: DataFrame) -> DataFrame:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         names, counts = ["doc_id", "n", "class", "sketch", "slice", "counts"], np.zeros(COUNTERS, np.int64)
         for batch in batches:
-            for at, offsets, data in text_chunks(batch.column(1)):
+            for at, offsets, data in text_chunks(batch.column(1), SMALL_CHUNK_BYTES):
                 row, hashes = shingles(offsets, data)
                 _, size, cls = _classes(row, hashes, len(offsets) - 1)
                 counts += np.bincount(hashes >> np.uint64(48), minlength=COUNTERS)
@@ -123,7 +123,7 @@ def _prefixes(texts: DataFrame, counts: np.ndarray) -> DataFrame:
         counts = shared.value
         usual, given = np.median(counts), np.zeros(0, np.int64)
         for batch in batches:
-            for _, offsets, data in text_chunks(batch.column(0)):
+            for _, offsets, data in text_chunks(batch.column(0), SMALL_CHUNK_BYTES):
                 row, hashes = shingles(offsets, data)
                 first, size, cls = _classes(row, hashes, len(offsets) - 1)
                 often = counts[hashes >> np.uint64(48)]
@@ -198,7 +198,7 @@ def _resembling(pairs: DataFrame, documents: DataFrame, named: DataFrame) -> Dat
 
     def outlines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, offsets, data in text_chunks(batch.column(1)):
+            for at, offsets, data in text_chunks(batch.column(1), SMALL_CHUNK_BYTES):
                 row, hashes = shingles(offsets, data)
                 first, size, cls = _classes(row, hashes, len(offsets) - 1)
                 outline = pa.array([_outline(hashes[a:b]) for a, b in zip(first, first[1:])], pa.binary())
@@ -241,7 +241,7 @@ def _linked(pairs: DataFrame, documents: DataFrame, firsts: DataFrame) -> DataFr
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for at, offsets, data in text_chunks(batch.column(2)):
+            for at, offsets, data in text_chunks(batch.column(2), SMALL_CHUNK_BYTES):
                 row, hashes = shingles(offsets, data)
                 first, _, cls = _classes(row, hashes, len(offsets) - 1)
                 part = batch.slice(at, len(cls))
